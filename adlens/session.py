@@ -6,6 +6,8 @@ Written stages and lineage cuts go under the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime join choice, skew
@@ -35,6 +37,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if path:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        # A single-machine session: its own scratch folder is shared by all its tasks.
+        path = tempfile.mkdtemp(prefix="adlens-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path
