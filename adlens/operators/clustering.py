@@ -1,10 +1,10 @@
 """K-means segmentation, nearest-centroid assignment and cluster quality scores.
 
-Fitting uses MLlib's distributed k-means (random starts, Lloyd iterations).
-Restarts are independent Spark jobs and are submitted concurrently. The best
-start is then polished with exact Lloyd steps until every centroid is the
-mean of its members, and segments are renumbered by ascending centroid, so the
-result does not depend on the order MLlib found them in.
+Fitting is Lloyd's k-means from random starts, written as DataFrame
+aggregations: every restart advances in the same pass over the rows, and a
+fit stops at an exact fixed point, where every centroid is the mean of its
+members. Segments are renumbered by ascending centroid, so the result does
+not depend on the order the starts found them in.
 
 Rows that repeat the same feature vector can be collapsed first into one
 weighted row (``weight_col``); weighted k-means on the distinct vectors is the
@@ -18,13 +18,10 @@ as literals, so scoring a table is a projection inside whole-stage codegen.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,34 +119,150 @@ def polish(df: DataFrame, cols: list[str], centers, weight: str | None = None, m
     return centers, sizes, cost
 
 
-def kmeans_fit(df: DataFrame, cols: list[str], k: int, seed: int = 0, restarts: int = 10, max_iter: int = 300,
-               weight_col: str | None = None, tol: float = 1e-4, parallelism: int = 4) -> KMeansResult:
-    """Best of ``restarts`` random-start k-means fits (lowest within-segment sum of
-    squares), polished and renumbered by ascending centroid."""
+def _start_rows(data: DataFrame, cols: list[str], n: int, seed: int, restarts: int) -> dict:
+    """For each restart, the ``n`` distinct feature vectors with the smallest seeded hash.
+
+    One job: every task keeps its own ``n`` smallest per restart, and only those
+    restarts × n × tasks rows reach the driver, which merges them.
+    """
+    distinct = data.select(*cols).distinct()
+    hashed = distinct.select(*cols, *[F.xxhash64(F.lit(seed), F.lit(r), *[F.col(c) for c in cols]).alias(f"_h{r}")
+                                      for r in range(restarts)])
+
+    def fn(batches):
+        frames = [pdf for pdf in batches if not pdf.empty]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        for r in range(restarts):
+            top = pdf.nsmallest(n, f"_h{r}", keep="all")
+            out = top[cols].copy()
+            out.insert(0, "_h", top[f"_h{r}"].to_numpy())
+            out.insert(0, "r", r)
+            yield out
+
+    schema = "r int, _h long, " + ", ".join(f"{_q(c)} double" for c in cols)
+    rows = hashed.mapInPandas(fn, schema).collect()
+    picked: dict = {r: [] for r in range(restarts)}
+    for row in sorted(rows, key=lambda x: (x["r"], x["_h"], tuple(x[c] for c in cols))):
+        if len(picked[row["r"]]) < n:
+            picked[row["r"]].append([float(row[c]) for c in cols])
+    return picked
+
+
+def _partial_sums_fn(cols: list[str], runs: dict, weight: str | None):
+    """Per Arrow batch: nearest center of every row under every restart (ties to the
+    lower id), and per (restart, cluster) the weight, cost and weighted feature sums."""
+    centers = {r: np.asarray(c, dtype=float) for r, c in runs.items()}
+    d = len(cols)
+
+    def fn(batches):
+        acc = {r: np.zeros((len(c), d + 2)) for r, c in centers.items()}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[cols].to_numpy(dtype=float)
+            w = pdf[weight].to_numpy(dtype=float) if weight else np.ones(len(x))
+            for r, c in centers.items():
+                d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+                ids = np.argmin(d2, axis=1)
+                best = d2[np.arange(len(x)), ids]
+                k = len(c)
+                acc[r][:, 0] += np.bincount(ids, weights=w, minlength=k)
+                acc[r][:, 1] += np.bincount(ids, weights=w * best, minlength=k)
+                for j in range(d):
+                    acc[r][:, 2 + j] += np.bincount(ids, weights=w * x[:, j], minlength=k)
+        rows = [(r, i, *acc[r][i].tolist()) for r in acc for i in range(acc[r].shape[0]) if acc[r][i, 0] > 0]
+        yield pd.DataFrame(rows, columns=["r", "id", "_sw", "_cost"] + [f"_s{j}" for j in range(d)])
+    return fn
+
+
+def _lloyd_pass(data: DataFrame, cols: list[str], runs: dict, weight: str | None) -> dict:
+    """One assignment-and-mean pass for every active restart at once.
+
+    Each task assigns its rows under every restart's centers in NumPy over
+    Arrow batches and emits only restarts × k partial sums, which one small
+    aggregation adds up. Returns {restart: {cluster: (mean, weight, cost)}}.
+    """
+    d = len(cols)
+    schema = "r int, id int, _sw double, _cost double, " + ", ".join(f"_s{j} double" for j in range(d))
+    parts = data.mapInPandas(_partial_sums_fn(cols, runs, weight), schema)
+    g = (parts.groupBy("r", "id").agg(F.sum("_sw").alias("_sw"), F.sum("_cost").alias("_cost"),
+                                      *[F.sum(f"_s{j}").alias(f"_s{j}") for j in range(d)]).collect())
+    out: dict = {r: {} for r in runs}
+    for row in g:
+        out[row["r"]][row["id"]] = ([row[f"_s{j}"] / row["_sw"] for j in range(d)], row["_sw"], row["_cost"])
+    return out
+
+
+def kmeans_fit_many(df: DataFrame, cols: list[str], ks: list[int], seed: int = 0, restarts: int = 10,
+                    max_iter: int = 300, weight_col: str | None = None, tol: float = 0.0) -> dict:
+    """Best of ``restarts`` random-start Lloyd k-means fits for every k in ``ks``
+    (lowest within-segment sum of squares), each renumbered by ascending centroid.
+
+    Start r of every k takes the first k of one seeded order of the distinct
+    rows. All starts of all k iterate together, one pass over the rows per
+    iteration, until the means of the assignment equal the centers (within
+    ``tol``): at that fixed point every centroid is the mean of its members
+    and every row sits with its nearest centroid. A center left without
+    members in a winning start moves to the row farthest from its center, so
+    every id is used. Returns {k: KMeansResult}.
+    """
     data = df.select(*[F.col(c).cast("double").alias(c) for c in cols],
                      *([F.col(weight_col).cast("double").alias(weight_col)] if weight_col else []))
-    data = data.dropna(subset=cols)
-    vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(data).persist()
+    data = data.dropna(subset=cols).persist()
     try:
-        def one(r: int):
-            km = KMeans(k=k, initMode="random", maxIter=max_iter, seed=seed + r, tol=tol,
-                        featuresCol="_features", predictionCol="_pred")
-            if weight_col:
-                km = km.setWeightCol(weight_col)
-            m = km.fit(vec)
-            return m.summary.trainingCost, [list(map(float, c)) for c in m.clusterCenters()]
-
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, restarts))) as pool:
-            fits = list(pool.map(one, range(restarts)))
-        costs = [c for c, _ in fits]
-        best = fits[int(np.argmin(costs))][1]
-        while len(best) < k:
-            best.append(list(best[-1]))
-        centers, sizes, cost = polish(data, cols, best, weight_col)
+        starts = _start_rows(data, cols, max(ks), seed, restarts)
+        runs = {(k, r): starts[r][:k] for k in ks for r in range(restarts) if starts[r]}
+        if not runs:
+            raise ValueError("no rows with complete features to cluster")
+        final: dict = {}
+        for _ in range(max_iter):
+            if not runs:
+                break
+            keyed = dict(enumerate(runs))
+            res = _lloyd_pass(data, cols, {i: runs[key] for i, key in keyed.items()}, weight_col)
+            nxt = {}
+            for i, key in keyed.items():
+                centers, got = runs[key], res[i]
+                new = [got[j][0] if j in got else c for j, c in enumerate(centers)]
+                moved = max(abs(a - b) for c0, c1 in zip(centers, new) for a, b in zip(c0, c1))
+                if moved <= tol:
+                    final[key] = (centers, sum(v[2] for v in got.values()),
+                                  [got[j][1] if j in got else 0.0 for j in range(len(centers))])
+                else:
+                    nxt[key] = new
+            runs = nxt
+        if runs:
+            keyed = dict(enumerate(runs))
+            res = _lloyd_pass(data, cols, {i: runs[key] for i, key in keyed.items()}, weight_col)
+            for i, key in keyed.items():
+                got = res[i]
+                final[key] = (runs[key], sum(v[2] for v in got.values()),
+                              [got[j][1] if j in got else 0.0 for j in range(len(runs[key]))])
+        out = {}
+        for k in ks:
+            mine = {r: final[(k, r)] for r in range(restarts) if (k, r) in final}
+            best_r = min(mine, key=lambda r: (mine[r][1], r))
+            centers, cost, sizes = mine[best_r]
+            centers = [list(c) for c in centers]
+            while len(centers) < k:
+                centers.append(list(centers[-1]))
+                sizes = list(sizes) + [0.0]
+            if min(sizes) <= 0:
+                centers, sizes, cost = polish(data, cols, centers, weight_col)
+            order = sorted(range(len(centers)), key=lambda i: tuple(centers[i]))
+            out[k] = KMeansResult(cols, [centers[i] for i in order], [sizes[i] for i in order], cost,
+                                  [mine[r][1] for r in sorted(mine)])
+        return out
     finally:
-        vec.unpersist()
-    order = sorted(range(len(centers)), key=lambda i: tuple(centers[i]))
-    return KMeansResult(cols, [centers[i] for i in order], [sizes[i] for i in order], cost, costs)
+        data.unpersist()
+
+
+def kmeans_fit(df: DataFrame, cols: list[str], k: int, seed: int = 0, restarts: int = 10, max_iter: int = 300,
+               weight_col: str | None = None, tol: float = 0.0) -> KMeansResult:
+    """Best of ``restarts`` random-start k-means fits for one k (see ``kmeans_fit_many``)."""
+    return kmeans_fit_many(df, cols, [k], seed, restarts, max_iter, weight_col, tol)[k]
 
 
 # Scores -----------------------------------------------------------------------------

@@ -25,16 +25,17 @@ def apply_ad_rates(events: DataFrame, rates: DataFrame) -> DataFrame:
     """Attach training ad rates; an ad with no rates row (unseen, or a null ad_id) gets
     the unweighted mean of the per-ad rates. A null avg_cvr of a seen ad stays null.
 
-    The fallback is a one-row global aggregate; the rates table has one row per
-    ad and is joined without forcing a broadcast (AQE decides from its size).
+    The fallback is a one-row global aggregate, inlined as two literals; the
+    rates table has one row per ad and is joined without forcing a broadcast
+    (AQE decides from its size).
     """
-    fallback = rates.agg(F.avg("avg_ctr").alias("_f_ctr"), F.avg("avg_cvr").alias("_f_cvr"))
+    f_ctr, f_cvr = rates.agg(F.avg("avg_ctr"), F.avg("avg_cvr")).collect()[0]
     r = rates.select("ad_id", "avg_ctr", "avg_cvr", F.lit(True).alias("_seen"))
-    j = events.join(r, "ad_id", "left").crossJoin(fallback)
+    j = events.join(r, "ad_id", "left")
     seen = F.col("_seen").isNotNull()
     cols = [c for c in events.columns]
-    return j.select(*cols, F.when(seen, F.col("avg_ctr")).otherwise(F.col("_f_ctr")).alias("avg_ctr"),
-                    F.when(seen, F.col("avg_cvr")).otherwise(F.col("_f_cvr")).alias("avg_cvr"))
+    return j.select(*cols, F.when(seen, F.col("avg_ctr")).otherwise(F.lit(f_ctr).cast("double")).alias("avg_ctr"),
+                    F.when(seen, F.col("avg_cvr")).otherwise(F.lit(f_cvr).cast("double")).alias("avg_cvr"))
 
 
 def _funnel_sums() -> list:

@@ -26,10 +26,10 @@ MAX_VOCABULARY = 1000
 def event_time_features(clean: DataFrame, ts: str = "ts") -> DataFrame:
     """Calendar parts, days since the first event, weekday index and cyclic encodings.
 
-    The earliest ts is one global aggregate (one row), joined to every event.
+    The earliest ts is one global aggregate, put on every event as a literal.
     """
-    start = clean.agg(F.min(ts).alias("_start"))
-    e = clean.crossJoin(start)
+    start = clean.agg(F.min(ts)).collect()[0][0]
+    e = clean.withColumn("_start", F.lit(start).cast("timestamp_ntz"))
     return e.select(*time_feature_columns(ts, "_start"))
 
 
@@ -151,24 +151,25 @@ class Standardizer:
 def minmax_scale(df: DataFrame, cols: list[str]) -> list[Column]:
     """(x - min) / (max - min) across the rows of ``df``; min = max gives 0; null stays null.
 
-    Returns columns for use on a frame cross-joined with ``minmax_stats``.
+    One aggregation pass finds the bounds; they enter the columns as literals.
     """
-    out = []
+    aggs = []
     for c in cols:
+        aggs += [F.min(F.col(c).cast("double")), F.max(F.col(c).cast("double"))]
+    r = df.agg(*aggs).collect()[0]
+    out = []
+    for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")
-        out.append(F.when(x.isNull(), F.lit(None).cast("double"))
-                   .when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo)).alias(c))
+        lo, hi = r[2 * i], r[2 * i + 1]
+        if lo is None:
+            out.append(F.lit(None).cast("double").alias(c))
+        elif hi == lo:
+            out.append(F.when(x.isNotNull(), F.lit(0.0)).alias(c))
+        else:
+            out.append(((x - F.lit(lo)) / F.lit(hi - lo)).alias(c))
     return out
 
 
-def minmax_stats(df: DataFrame, cols: list[str]) -> DataFrame:
-    aggs = []
-    for c in cols:
-        aggs += [F.min(F.col(c).cast("double")).alias(f"_min_{c}"), F.max(F.col(c).cast("double")).alias(f"_max_{c}")]
-    return df.agg(*aggs)
-
-
 @dataclass
 class QuantileBins:
     """Equal-frequency bins closed on the right; the first bin also holds the minimum."""

@@ -56,14 +56,14 @@ def campaign_kpis(enriched: DataFrame, campaigns: DataFrame) -> DataFrame:
     """One row of funnel totals, total budget as cost, and CTR, CVR, CPM, CPC, CPA.
 
     Cost sums total_budget over the whole campaigns table, one term per
-    campaign whether or not it has ads. Both sides are global aggregates
-    (one row each), so the cross join below joins one row to one row.
+    campaign whether or not it has ads. The cost is one global aggregate,
+    inlined into the event totals as a literal.
     """
     totals = enriched.agg(F.sum("imp").cast("long").alias("impressions"),
                           F.sum("click").cast("long").alias("clicks"),
                           F.sum("purchase").cast("long").alias("purchases"))
-    cost = campaigns.agg(F.sum("total_budget").cast("decimal(18,2)").alias("cost"))
-    both = totals.crossJoin(cost)
+    cost = campaigns.agg(F.sum("total_budget").cast("decimal(18,2)")).collect()[0][0]
+    both = totals.withColumn("cost", F.lit(cost).cast("decimal(18,2)"))
     return both.select("impressions", "clicks", "purchases", "cost", *_kpi_ratios())
 
 

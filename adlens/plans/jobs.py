@@ -262,7 +262,7 @@ def segment_funnel(spark: SparkSession, root: str) -> DataFrame:
 def minmax_profile(spark: SparkSession, root: str) -> DataFrame:
     prof = segment_funnel(spark, root)
     cols = ["impressions", "clicks", "conversions", "ctr", "cvr"]
-    return prof.crossJoin(features.minmax_stats(prof, cols)).select("segment", *features.minmax_scale(prof, cols))
+    return prof.select("segment", *features.minmax_scale(prof, cols))
 
 
 def users_with_gender_segment(p: Pipeline) -> DataFrame:
