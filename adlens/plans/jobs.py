@@ -141,7 +141,11 @@ def age_quantile_bins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def age_click_crosstab(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
+    return age_click_crosstab_of(Pipeline(spark, root))
+
+
+def age_click_crosstab_of(p: Pipeline) -> DataFrame:
+    """Counts of train-part user-age quartile bin against the click flag."""
     bins, rows = age_quantile_bins_table(p)
     ages = p.train.where(F.col("user_age").isNotNull())
     return reports.crosstab_counts(ages, bins.bin("user_age"), "click", [0, 1], rows.select("bin", "label"))
