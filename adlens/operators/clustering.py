@@ -326,9 +326,9 @@ def silhouette(df: DataFrame, cols: list[str], seg: str, key: str, reference_lim
             allp = allp.unionByName(p)
         if chunks > 1:
             allp = allp.groupBy(key, "_seg").agg(*[F.sum(f"_s{j}").alias(f"_s{j}") for j in range(k)])
-        own_n = F.expr("CASE " + " ".join(f"WHEN _seg = {j} THEN {counts[segs[j]]}" for j in range(k)) + " END")
+        own_n = F.expr("CASE " + " ".join(f"WHEN _seg = {j} THEN {counts[j]}" for j in range(k)) + " END")
         own_s = F.expr("CASE " + " ".join(f"WHEN _seg = {j} THEN _s{j}" for j in range(k)) + " END")
-        others = [F.when(F.col("_seg") != j, F.col(f"_s{j}") / F.lit(float(counts[segs[j]]))) for j in range(k)]
+        others = [F.when(F.col("_seg") != j, F.col(f"_s{j}") / F.lit(float(counts[j]))) for j in range(k)]
         a = own_s / (own_n - F.lit(1)).cast("double")
         b = F.least(*others)
         s = (F.when(own_n <= 1, F.lit(0.0))

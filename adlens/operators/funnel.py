@@ -127,3 +127,48 @@ def approx_age_quartiles(enriched: DataFrame, accuracy: int = 10000) -> DataFram
     a = enriched.agg(F.percentile_approx("user_age", qs, accuracy).alias("v"))
     return a.select(F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("i", "q"), "v").select(
         "q", F.col("v")[F.col("i")].cast("int").alias("value"))
+
+
+# Reference SQL (DuckDB dialect) over the clean event table, given as a CTE named clean.
+RAW_EVENT_TOTALS_SQL = """
+SELECT CAST(count(*) FILTER (WHERE event_type = 'Impression') AS BIGINT) AS impressions,
+       CAST(count(*) FILTER (WHERE event_type = 'Click') AS BIGINT) AS clicks,
+       CAST(count(*) AS BIGINT) AS events
+FROM clean
+"""
+
+DAILY_FUNNEL_SQL = """
+SELECT CAST(ts AS DATE) AS date, CAST(count(*) AS BIGINT) AS impressions,
+       CAST(sum(CASE WHEN event_type IN ('Click', 'Purchase') THEN 1 ELSE 0 END) AS BIGINT) AS clicks,
+       CAST(sum(CASE WHEN event_type = 'Purchase' THEN 1 ELSE 0 END) AS BIGINT) AS purchases,
+       CAST(sum(CASE WHEN event_type IN ('Comment', 'Like', 'Share') THEN 1 ELSE 0 END) AS BIGINT) AS engagements,
+       sum(CASE WHEN event_type IN ('Click', 'Purchase') THEN 1 ELSE 0 END) / count(*) AS ctr,
+       CASE WHEN sum(CASE WHEN event_type IN ('Click', 'Purchase') THEN 1 ELSE 0 END) = 0 THEN NULL
+            ELSE sum(CASE WHEN event_type = 'Purchase' THEN 1 ELSE 0 END)
+                 / sum(CASE WHEN event_type IN ('Click', 'Purchase') THEN 1 ELSE 0 END) END AS cvr
+FROM clean GROUP BY 1
+"""
+
+# Reference SQL over clean plus the ads, campaigns and users views: one row of funnel
+# totals over the enriched rows (a users row per matching id), cost = all budgets.
+CAMPAIGN_KPIS_SQL = r"""
+WITH u AS (
+  SELECT NULLIF(upper(regexp_replace(user_id, '^\s+|\s+$', '', 'g')), '') AS user_id FROM users
+), e AS (
+  SELECT c.event_type FROM clean c
+  LEFT JOIN ads a ON c.ad_id = a.ad_id
+  LEFT JOIN u ON c.user_id = u.user_id
+), t AS (
+  SELECT CAST(count(*) AS BIGINT) AS impressions,
+         CAST(sum(CASE WHEN event_type IN ('Click', 'Purchase') THEN 1 ELSE 0 END) AS BIGINT) AS clicks,
+         CAST(sum(CASE WHEN event_type = 'Purchase' THEN 1 ELSE 0 END) AS BIGINT) AS purchases
+  FROM e
+), k AS (SELECT CAST(sum(total_budget) AS DECIMAL(18, 2)) AS cost FROM campaigns)
+SELECT impressions, clicks, purchases, cost,
+       CASE WHEN impressions = 0 THEN NULL ELSE clicks / impressions END AS ctr,
+       CASE WHEN clicks = 0 THEN NULL ELSE purchases / clicks END AS cvr,
+       CASE WHEN impressions = 0 THEN NULL ELSE CAST(cost AS DOUBLE) * 1000 / impressions END AS cpm,
+       CASE WHEN clicks = 0 THEN NULL ELSE CAST(cost AS DOUBLE) / clicks END AS cpc,
+       CASE WHEN purchases = 0 THEN NULL ELSE CAST(cost AS DOUBLE) / purchases END AS cpa
+FROM t, k
+"""

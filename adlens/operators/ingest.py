@@ -116,3 +116,27 @@ def dimension_integrity_report(clean: DataFrame, ads: DataFrame, campaigns: Data
                                 "check", "n")
     out = ads_dup.unionByName(ads_unknown).unionByName(camp_no_ads).unionByName(users_dup).unionByName(ev_rows)
     return out.select("check", F.col("n").cast("long").alias("n"))
+
+
+# Reference SQL (DuckDB dialect, over a view named ad_events) for the clean event
+# table: the same validation and earliest-arrival rule, written as a window.
+CLEAN_EVENTS_SQL = r"""
+WITH v AS (
+  SELECT event_id, ad_id,
+         NULLIF(upper(regexp_replace(user_id, '^\s+|\s+$', '', 'g')), '') AS user_id,
+         CASE WHEN regexp_full_match(regexp_replace(event_time, '^\s+|\s+$', '', 'g'),
+                                     '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN try_strptime(regexp_replace(event_time, '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S') END AS ts,
+         CASE lower(regexp_replace(event_type, '^\s+|\s+$', '', 'g'))
+           WHEN 'impression' THEN 'Impression' WHEN 'click' THEN 'Click' WHEN 'purchase' THEN 'Purchase'
+           WHEN 'comment' THEN 'Comment' WHEN 'like' THEN 'Like' WHEN 'share' THEN 'Share' END AS event_type,
+         ingested_at
+  FROM ad_events
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, ad_id NULLS FIRST,
+                               user_id NULLS FIRST, ts, event_type) AS rn
+  FROM v WHERE ts IS NOT NULL AND event_type IS NOT NULL
+)
+SELECT event_id, ad_id, user_id, ts, dayname(ts) AS day_of_week, event_type, ingested_at
+FROM ranked WHERE rn = 1
+"""
