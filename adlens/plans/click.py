@@ -229,3 +229,55 @@ def score_test_events(spark: SparkSession, root: str, run_ts: str | None = None,
     snapshot_sink(spark.createDataFrame(metrics, "model string, auc double, log_loss double").coalesce(1),
                   o, "test_metrics", stamp, "csv")
     return written
+
+
+# Attributions ---------------------------------------------------------------------------------
+
+def inner_parts(train: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """(fit part, validation part) of the inner stratified 80/20 split of the train part."""
+    inner = splits.stratified_split_rule(train, F.col("click"), "event_id", 0.2, seed, purpose="inner")
+    return train.where(~inner.inside()), train.where(inner.inside())
+
+
+def boosted_attributions(spark: SparkSession, train: DataFrame, names: list[str], flags: list[str],
+                         out: str) -> tuple[DataFrame, float]:
+    """Refit the boosted model on the fit part; Shapley values of every validation row."""
+    from adlens.operators.attributions import attributions
+    fit, val = inner_parts(train)
+    spec = models.shallow_models()[2]
+    prep, model = models.fit_model(spec, fit, names, flags)
+    return attributions(spark, model, prep.vectors(val, scale=False), names, f"{out}/models")
+
+
+def feature_attributions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Path-dependent tree Shapley value of every feature on every validation row (log-odds)."""
+    p = Pipeline(spark, root)
+    train, _, names, flags = _parts(p)
+    attr, _ = boosted_attributions(spark, train, names, flags, _out(spark, out))
+    return attr
+
+
+def attribution_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 features with the largest mean absolute attribution."""
+    from adlens.operators.attributions import summary
+    return summary(feature_attributions(spark, root))
+
+
+def explain_click_model(spark: SparkSession, root: str, seed: int = 0, restarts: int = 10,
+                        run_ts: str | None = None, out: str | None = None) -> DataFrame:
+    """Cross-validated score of the boosted model on the segmented feature set, then
+    per-row attributions on the validation part and their top-20 summary."""
+    from adlens.operators.attributions import summary
+    p = Pipeline(spark, root, seed=seed)
+    o = _out(spark, out)
+    stamp = run_ts or now_stamp()
+    rows, names, flags = full_feature_rows(p, segmented_rows(p, seed, restarts))
+    train = cut_lineage(rows).where(F.col("split") == "train")
+    cv = cross_validated(spark, p, train, names, flags, [models.shallow_models()[2]], o, "explain_click_model", stamp)
+    snapshot_sink(cv.coalesce(1), o, "boosted_cv_score", stamp, "csv")
+    attr, base = boosted_attributions(spark, train, names, flags, o)
+    snapshot_sink(attr, o, "feature_attributions", stamp)
+    written = spark.read.parquet(f"{o}/feature_attributions").where(F.col("run_ts") == stamp).drop("run_ts")
+    top = summary(written)
+    snapshot_sink(top.coalesce(1), o, "attribution_summary", stamp, "csv")
+    return top
