@@ -114,7 +114,9 @@ class ModelSpec:
                                  maxDepth=min(30, self.params.get("depth", 4)),
                                  featureSubsetStrategy=str(self.params.get("feature_share", 0.8)),
                                  subsamplingRate=1.0, seed=self.params.get("seed", 0),
-                                 cacheNodeIds=True, checkpointInterval=10)
+                                 # Trees are at most depth 6: walking a row down the tree
+                                 # each level is cheaper than a cached node-id RDD per level.
+                                 cacheNodeIds=False, checkpointInterval=10)
         raise ValueError(f"unknown model kind {self.kind!r}")
 
 
@@ -173,12 +175,28 @@ class Prepared:
         return VectorAssembler(inputCols=self.features, outputCol="_x").transform(x).select("event_id", "_y", "_x")
 
 
+# Rows per training task. MLlib's tree learners run one job per tree level (600 rounds ×
+# depth jobs for boosting) and linear models one job per iteration, so on small inputs
+# per-task overhead dominates; on large ones each task keeps about this many binned rows
+# in memory and the task count grows with the data.
+TRAIN_ROWS_PER_TASK = 250_000
+
+
+def training_vectors(vec: DataFrame) -> tuple[DataFrame, int]:
+    """Cache ``vec``, count it, and narrow it (without a shuffle) to one partition per
+    ``TRAIN_ROWS_PER_TASK`` rows when it has more partitions than that."""
+    vec = vec.persist()
+    n = vec.count()
+    want = max(1, -(-n // TRAIN_ROWS_PER_TASK))
+    return (vec.coalesce(want) if vec.rdd.getNumPartitions() > want else vec), n
+
+
 def fit_model(spec: ModelSpec, rows: DataFrame, features: list[str], flags: list[str]):
     """Fit statistics and the model on ``rows``; returns (prepared, model)."""
     prep = Prepared.fit(rows, features, flags)
-    vec = prep.vectors(rows, scale=spec.kind == "logistic").persist()
-    n = vec.count()
-    model = spec.estimator(n).fit(vec)
+    vec = prep.vectors(rows, scale=spec.kind == "logistic")
+    train, n = training_vectors(vec)
+    model = spec.estimator(n).fit(train)
     vec.unpersist()
     return prep, model
 
