@@ -70,7 +70,11 @@ def dedup_batch_writer(clean_path: str, rejects_path: str, resend_window: timede
                 seen = _already_written(spark, clean_path, earliest - resend_window, batch_id)
                 if seen is not None:
                     firsts = firsts.join(seen, "event_id", "left_anti")
+            # A batch may span many ingest days (a backfill does). Rebalancing on the day lets
+            # AQE merge small day slices and split a heavy day, so each day gets a few
+            # reasonably sized files rather than one per task and day.
             (firsts.withColumn("ingest_day", F.to_date("ingested_at")).withColumn("batch_id", F.lit(batch_id))
+             .hint("rebalance", "ingest_day")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("ingest_day", "batch_id").parquet(clean_path))
         finally:
