@@ -62,9 +62,11 @@ def fit_scores(rows: DataFrame, cols: list[str], seg: str, key: str, weight: str
     return {"sil": sil, "dbi": cs["dbi"], "ch": cs["ch"]}
 
 
-def sweep(rows: DataFrame, cols: list[str], key: str, ks=range(2, 11), seed: int = 0, restarts: int = 10,
-          weight: str | None = None) -> list[tuple]:
-    """(k, sil, dbi, ch) of a k-means fit for each k, all on the same persisted rows."""
+def sweep_with_fits(rows: DataFrame, cols: list[str], key: str, ks=range(2, 11), seed: int = 0,
+                    restarts: int = 10, weight: str | None = None) -> tuple[list[tuple], dict]:
+    """(k, sil, dbi, ch) of a k-means fit for each k, all on the same persisted rows, and the
+    fits by k. Each fit equals ``kmeans_fit`` of that k alone (same seeded starts), so a
+    final fit at a chosen k can be taken from here instead of being run again."""
     data = rows.select(key, *cols, *([weight] if weight else [])).dropna(subset=cols).persist()
     try:
         out = []
@@ -74,11 +76,17 @@ def sweep(rows: DataFrame, cols: list[str], key: str, ks=range(2, 11), seed: int
             scored = data.select(key, *cols, *([weight] if weight else []), *res.assign("_seg"))
             sc = fit_scores(scored, cols, "_seg", key)
             out.append((int(k), sc["sil"], sc["dbi"], sc["ch"]))
-        return out
+        return out, fits
     finally:
         data.unpersist()
 
 
+def sweep(rows: DataFrame, cols: list[str], key: str, ks=range(2, 11), seed: int = 0, restarts: int = 10,
+          weight: str | None = None) -> list[tuple]:
+    """(k, sil, dbi, ch) of a k-means fit for each k, all on the same persisted rows."""
+    return sweep_with_fits(rows, cols, key, ks, seed, restarts, weight)[0]
+
+
 def _sweep_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, "k int, sil double, dbi double, ch double")
 
@@ -191,10 +199,11 @@ def user_segment_run(spark: SparkSession, root: str, k: int = 3, seed: int = 0,
     stamp = run_ts or now_stamp()
     snapshot_sink(p.behaviour_features, o, "user_behaviour_features", stamp)
     feats = scaled_user_features(p).persist()
-    scores = _sweep_frame(spark, sweep(feats, USER_FEATURES, "user_id", seed=seed, restarts=restarts))
+    swept, fits = sweep_with_fits(feats, USER_FEATURES, "user_id", seed=seed, restarts=restarts)
+    scores = _sweep_frame(spark, swept)
     snapshot_sink(scores.coalesce(1), o, "user_k_sweep", stamp, "csv")
     snapshot_sink(clustering.best_k(scores).coalesce(1), o, "user_best_k", stamp, "csv")
-    res = clustering.kmeans_fit(feats, USER_FEATURES, k, seed, restarts, 300)
+    res = fits[k] if k in fits else clustering.kmeans_fit(feats, USER_FEATURES, k, seed, restarts, 300)
     assigned = feats.select("user_id", *USER_FEATURES, *res.assign("cluster_id"))
     sc = fit_scores(assigned, USER_FEATURES, "cluster_id", "user_id")
     snapshot_sink(_one_row(spark, {"k": k, **sc}, "k int, sil double, dbi double, ch double").coalesce(1),
@@ -420,12 +429,13 @@ def entity_segment_run(spark: SparkSession, root: str, seed: int = 0, restarts:
     uf, ucols = user_rollup_features(p)
     uf = uf.persist()
     af_pca, acols_pca = ad_rollup_features(p, use_pca=True)
-    us = _sweep_frame(spark, sweep(uf, ucols, "user_id", seed=seed, restarts=restarts))
+    swept, user_fits = sweep_with_fits(uf, ucols, "user_id", seed=seed, restarts=restarts)
+    us = _sweep_frame(spark, swept)
     ads_sweep = _sweep_frame(spark, sweep(af_pca, acols_pca, "ad_id", seed=seed, restarts=restarts))
     for name, df in (("user_rollup_k_sweep", us), ("ad_rollup_k_sweep", ads_sweep),
                      ("user_rollup_best_k", clustering.best_k(us)), ("ad_rollup_best_k", clustering.best_k(ads_sweep))):
         snapshot_sink(df.coalesce(1), o, name, stamp, "csv")
-    ua = _fit_assign(uf, ucols, "user_id", 3, seed, restarts).select("user_id", "cluster_id").persist()
+    ua = uf.select("user_id", *user_fits[3].assign("cluster_id")).persist()
     af, acols = ad_rollup_features(p, use_pca=False)
     aa = _fit_assign(af, acols, "ad_id", 5, seed, restarts).select("ad_id", "cluster_id").persist()
     snapshot_sink(ua, o, "user_cluster_list", stamp)

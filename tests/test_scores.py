@@ -128,3 +128,18 @@ def test_log_loss_example_and_clipping(spark):
     assert models.log_loss(df, "y", "p") == pytest.approx(0.399254, abs=1e-6)
     df = spark.createDataFrame([(1, 0.0)], "y int, p double")
     assert models.log_loss(df, "y", "p") == pytest.approx(-math.log(1e-15))
+
+
+def test_sweep_fit_equals_single_k_fit(spark):
+    from adlens.plans.segments import sweep_with_fits
+    rng = np.random.default_rng(11)
+    # made-up rows: three loose blobs plus exact repeats
+    pts = np.vstack([rng.normal(c, 0.8, size=(40, 2)) for c in ([0, 0], [4, 1], [1, 5])])
+    rows = [(f"u{i}", float(a), float(b)) for i, (a, b) in enumerate(pts)] + [("r1", 0.0, 0.0), ("r2", 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "user_id string, x double, y double")
+    scores, fits = sweep_with_fits(df, ["x", "y"], "user_id", ks=[2, 3, 4], seed=5, restarts=3)
+    assert [s[0] for s in scores] == [2, 3, 4]
+    for k in (2, 3, 4):
+        alone = clustering.kmeans_fit(df, ["x", "y"], k, seed=5, restarts=3)
+        assert fits[k].centers == alone.centers
+        assert fits[k].cost == pytest.approx(alone.cost, rel=1e-12)
