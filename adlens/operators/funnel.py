@@ -172,3 +172,60 @@ SELECT impressions, clicks, purchases, cost,
        CASE WHEN purchases = 0 THEN NULL ELSE CAST(cost AS DOUBLE) / purchases END AS cpa
 FROM t, k
 """
+
+# Reference SQL over clean plus the ads, campaigns and users views: the enriched rows,
+# one per matching users row, with the four funnel flags.
+ENRICH_EVENTS_SQL = r"""
+WITH u AS (
+  SELECT NULLIF(upper(regexp_replace(user_id, '^\s+|\s+$', '', 'g')), '') AS user_id, user_gender, user_age, interests
+  FROM users
+)
+SELECT c.event_id, c.ad_id, c.user_id, c.ts, c.day_of_week, c.event_type, a.campaign_id, a.ad_platform, a.ad_type,
+       a.target_gender, a.target_age_group, a.target_interests, k.start_date, k.end_date, k.duration_days,
+       k.total_budget, u.user_gender, u.user_age, u.interests,
+       1 AS imp,
+       CASE WHEN c.event_type IN ('Click', 'Purchase') THEN 1 ELSE 0 END AS click,
+       CASE WHEN c.event_type = 'Purchase' THEN 1 ELSE 0 END AS purchase,
+       CASE WHEN c.event_type IN ('Comment', 'Like', 'Share') THEN 1 ELSE 0 END AS engagement
+FROM clean c
+LEFT JOIN ads a ON c.ad_id = a.ad_id
+LEFT JOIN campaigns k ON a.campaign_id = k.campaign_id
+LEFT JOIN u ON c.user_id = u.user_id
+"""
+
+# Reference SQL over clean: the 20 users with the most events, ties by id.
+TOP_ACTIVE_USERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY events DESC, user_id) AS INTEGER) AS rank, user_id, events, clicks
+FROM (
+  SELECT user_id, CAST(count(*) AS BIGINT) AS events,
+         CAST(sum(CASE WHEN event_type IN ('Click', 'Purchase') THEN 1 ELSE 0 END) AS BIGINT) AS clicks
+  FROM clean WHERE user_id IS NOT NULL GROUP BY user_id
+) t
+ORDER BY rank LIMIT 20
+"""
+
+# Reference SQL over clean plus the dimension views: one row per campaign with its
+# funnel over the enriched rows (0 when none) and the campaign budget as cost.
+CAMPAIGN_KPIS_BY_CAMPAIGN_SQL = r"""
+WITH u AS (
+  SELECT NULLIF(upper(regexp_replace(user_id, '^\s+|\s+$', '', 'g')), '') AS user_id FROM users
+), g AS (
+  SELECT a.campaign_id, count(*) AS impressions,
+         sum(CASE WHEN c.event_type IN ('Click', 'Purchase') THEN 1 ELSE 0 END) AS clicks,
+         sum(CASE WHEN c.event_type = 'Purchase' THEN 1 ELSE 0 END) AS purchases
+  FROM clean c JOIN ads a ON c.ad_id = a.ad_id LEFT JOIN u ON c.user_id = u.user_id
+  GROUP BY a.campaign_id
+), t AS (
+  SELECT k.campaign_id, CAST(coalesce(g.impressions, 0) AS BIGINT) AS impressions,
+         CAST(coalesce(g.clicks, 0) AS BIGINT) AS clicks, CAST(coalesce(g.purchases, 0) AS BIGINT) AS purchases,
+         CAST(k.total_budget AS DECIMAL(18, 2)) AS cost
+  FROM campaigns k LEFT JOIN g ON k.campaign_id = g.campaign_id
+)
+SELECT campaign_id, impressions, clicks, purchases, cost,
+       CASE WHEN impressions = 0 THEN NULL ELSE clicks / impressions END AS ctr,
+       CASE WHEN clicks = 0 THEN NULL ELSE purchases / clicks END AS cvr,
+       CASE WHEN impressions = 0 THEN NULL ELSE CAST(cost AS DOUBLE) * 1000 / impressions END AS cpm,
+       CASE WHEN clicks = 0 THEN NULL ELSE CAST(cost AS DOUBLE) / clicks END AS cpc,
+       CASE WHEN purchases = 0 THEN NULL ELSE CAST(cost AS DOUBLE) / purchases END AS cpa
+FROM t
+"""

@@ -140,3 +140,37 @@ WITH v AS (
 SELECT event_id, ad_id, user_id, ts, dayname(ts) AS day_of_week, event_type, ingested_at
 FROM ranked WHERE rn = 1
 """
+
+# Reference SQL (DuckDB dialect, over a view named ad_events) for the quarantine: every
+# raw row failing the same validation, repeats kept, time checked before type.
+AD_EVENT_REJECTS_SQL = r"""
+WITH v AS (
+  SELECT event_id, event_time, event_type, ingested_at,
+         CASE WHEN regexp_full_match(regexp_replace(event_time, '^\s+|\s+$', '', 'g'),
+                                     '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN try_strptime(regexp_replace(event_time, '^\s+|\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S') END AS ts,
+         coalesce(lower(regexp_replace(event_type, '^\s+|\s+$', '', 'g'))
+                  IN ('impression', 'click', 'purchase', 'comment', 'like', 'share'), false) AS type_ok
+  FROM ad_events
+)
+SELECT event_id, event_time, event_type, ingested_at,
+       CASE WHEN ts IS NULL THEN 'bad_time' ELSE 'bad_type' END AS reason
+FROM v WHERE ts IS NULL OR NOT type_ok
+"""
+
+# Reference SQL (DuckDB dialect, over a view named users) for the upserted user
+# dimension: distinct normalised rows, the newest registration per id.
+USERS_LATEST_SQL = r"""
+WITH n AS (
+  SELECT DISTINCT NULLIF(upper(regexp_replace(user_id, '^\s+|\s+$', '', 'g')), '') AS user_id,
+         user_gender, user_age, interests, country, registered_at
+  FROM users
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY registered_at DESC, user_gender NULLS FIRST,
+                               user_age NULLS FIRST, interests NULLS FIRST, country NULLS FIRST) AS rn,
+         count(*) OVER (PARTITION BY user_id) AS versions
+  FROM n WHERE user_id IS NOT NULL
+)
+SELECT user_id, user_gender, user_age, interests, country, registered_at, CAST(versions AS INTEGER) AS versions
+FROM r WHERE rn = 1
+"""

@@ -1,6 +1,7 @@
 """Queries against their reference SQL in DuckDB over the same Parquet tables."""
 
 import datetime as dt
+import os
 
 import duckdb
 import pandas as pd
@@ -12,6 +13,15 @@ from adlens.plans import jobs
 TABLES = ["ad_events", "ads", "campaigns", "users"]
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def data_dir(request):
+    """The smallest tier, and the small copy with nulls, repeated rows and repeated keys."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
 def duck(data_dir):
     con = duckdb.connect()
@@ -66,3 +76,27 @@ def test_daily_funnel_matches_sql(spark, duck, data_dir):
 def test_campaign_kpis_match_sql(spark, duck, data_dir):
     sql = f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}), " + funnel.CAMPAIGN_KPIS_SQL.strip()[len("WITH "):]
     _check(jobs.campaign_kpis(spark, data_dir), duck, sql)
+
+
+def test_rejects_match_sql(spark, duck, data_dir):
+    _check(jobs.ad_event_rejects(spark, data_dir), duck, ingest.AD_EVENT_REJECTS_SQL)
+
+
+def test_users_latest_matches_sql(spark, duck, data_dir):
+    _check(jobs.users_latest(spark, data_dir), duck, ingest.USERS_LATEST_SQL)
+
+
+def test_enrich_matches_sql(spark, duck, data_dir):
+    _check(jobs.enrich_events(spark, data_dir), duck,
+           f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}), " + funnel.ENRICH_EVENTS_SQL.strip()[len("WITH "):])
+
+
+def test_top_active_users_match_sql(spark, duck, data_dir):
+    _check(jobs.top_active_users(spark, data_dir), duck,
+           f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}) {funnel.TOP_ACTIVE_USERS_SQL}")
+
+
+def test_campaign_kpis_by_campaign_match_sql(spark, duck, data_dir):
+    _check(jobs.campaign_kpis_by_campaign(spark, data_dir), duck,
+           f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}), "
+           + funnel.CAMPAIGN_KPIS_BY_CAMPAIGN_SQL.strip()[len("WITH "):])
