@@ -122,22 +122,26 @@ def polish(df: DataFrame, cols: list[str], centers, weight: str | None = None, m
 def _start_rows(data: DataFrame, cols: list[str], n: int, seed: int, restarts: int) -> dict:
     """For each restart, the ``n`` distinct feature vectors with the smallest seeded hash.
 
-    One job: every task keeps its own ``n`` smallest per restart, and only those
-    restarts × n × tasks rows reach the driver, which merges them.
+    One job: every task keeps a running ``n`` smallest per restart over its
+    Arrow batches (memory bounded by restarts × n, not by the partition), and
+    only those restarts × n × tasks rows reach the driver, which merges them.
     """
     distinct = data.select(*cols).distinct()
     hashed = distinct.select(*cols, *[F.xxhash64(F.lit(seed), F.lit(r), *[F.col(c) for c in cols]).alias(f"_h{r}")
                                       for r in range(restarts)])
 
     def fn(batches):
-        frames = [pdf for pdf in batches if not pdf.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        for r in range(restarts):
-            top = pdf.nsmallest(n, f"_h{r}", keep="all")
-            out = top[cols].copy()
-            out.insert(0, "_h", top[f"_h{r}"].to_numpy())
+        kept: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for r in range(restarts):
+                top = pdf.nsmallest(n, f"_h{r}", keep="all")
+                cand = pd.DataFrame({"_h": top[f"_h{r}"].to_numpy(), **{c: top[c].to_numpy() for c in cols}})
+                both = cand if r not in kept else pd.concat([kept[r], cand], ignore_index=True)
+                kept[r] = both.nsmallest(n, "_h", keep="all")
+        for r, top in kept.items():
+            out = top.copy()
             out.insert(0, "r", r)
             yield out
 
