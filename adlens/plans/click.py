@@ -57,24 +57,6 @@ def click_features_no_segments(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("event_id", "split", F.col("click").cast("int").alias("click"), m.alias("features"))
 
 
-# Metric queries ----------------------------------------------------------------------------------
-
-def _clean_timed(p: Pipeline) -> DataFrame:
-    return p.clean.select("event_id", splits.click_label().alias("click")).join(p.time_features, "event_id")
-
-
-def roc_auc_score(spark: SparkSession, root: str) -> DataFrame:
-    """AUC of hour_sin as a click score over the clean events."""
-    auc = models.roc_auc(_clean_timed(Pipeline(spark, root)), "click", "hour_sin")
-    return spark.createDataFrame([(auc,)], "auc double")
-
-
-def log_loss_score(spark: SparkSession, root: str) -> DataFrame:
-    """Log loss of p = (hour_sin + 1.5) / 3 against clicks over the clean events."""
-    ll = models.log_loss(_clean_timed(Pipeline(spark, root)), "click", (F.col("hour_sin") + F.lit(1.5)) / F.lit(3.0))
-    return spark.createDataFrame([(ll,)], "log_loss double")
-
-
 # Single fits ---------------------------------------------------------------------------------------
 
 def _parts(p: Pipeline) -> tuple[DataFrame, DataFrame, list[str], list[str]]:

@@ -1,8 +1,8 @@
 """Segmentation jobs: k-means segments of users, events and ads, their scores,
 the sweep over k, projections, and publication of the assignments.
 
-Every fit runs on Spark: MLlib k-means restarts, then exact Lloyd steps as
-aggregations. Event-grain fits first collapse rows that share a feature
+Every fit runs on Spark: Lloyd's k-means with seeded restarts, each pass an
+aggregation of partial sums. Event-grain fits first collapse rows that share a feature
 vector into one weighted row (an event's features come from a few
 categorical and calendar values, or from its ad), so the fit scans a table
 whose size is bounded by the number of distinct feature combinations, not by
@@ -109,47 +109,6 @@ def kmeans_segments(spark: SparkSession, root: str, k: int = 3, seed: int = 0, r
     return feats.select("user_id", *res.assign("cluster_id"))
 
 
-def stand_in_centroids(feats: DataFrame, n: int = 3) -> list[list[float]]:
-    """The feature vectors of the ``n`` smallest user ids, in id order."""
-    rows = feats.orderBy("user_id").limit(n).collect()
-    return [[r[c] for c in USER_FEATURES] for r in rows]
-
-
-def assigned_users(p: Pipeline) -> DataFrame:
-    feats = scaled_user_features(p)
-    centers = stand_in_centroids(feats)
-    return feats.select("user_id", *USER_FEATURES,
-                        *clustering.assign_columns(USER_FEATURES, centers, "cluster_id", "distance"))
-
-
-def assign_to_centroids(spark: SparkSession, root: str) -> DataFrame:
-    """Each user's nearest of three given centroids (the vectors of the three smallest
-    user ids) and the distance to it."""
-    return assigned_users(Pipeline(spark, root)).select("user_id", "cluster_id", "distance")
-
-
-def silhouette_score(spark: SparkSession, root: str) -> DataFrame:
-    rows = assigned_users(Pipeline(spark, root)).where(F.col("cluster_id").isNotNull())
-    return _one_row(spark, {"silhouette": clustering.silhouette(rows, USER_FEATURES, "cluster_id", "user_id")},
-                    "silhouette double")
-
-
-def silhouette_sampled(spark: SparkSession, root: str, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
-    rows = assigned_users(Pipeline(spark, root)).where(F.col("cluster_id").isNotNull())
-    sil, m = clustering.silhouette_sampled(rows, USER_FEATURES, "cluster_id", "user_id", n, seed)
-    return _one_row(spark, {"silhouette": sil, "sampled_rows": int(m)}, "silhouette double, sampled_rows long")
-
-
-def davies_bouldin_score(spark: SparkSession, root: str) -> DataFrame:
-    rows = assigned_users(Pipeline(spark, root)).where(F.col("cluster_id").isNotNull())
-    return _one_row(spark, {"dbi": clustering.centroid_scores(rows, USER_FEATURES, "cluster_id")["dbi"]}, "dbi double")
-
-
-def calinski_harabasz_score(spark: SparkSession, root: str) -> DataFrame:
-    rows = assigned_users(Pipeline(spark, root)).where(F.col("cluster_id").isNotNull())
-    return _one_row(spark, {"ch": clustering.centroid_scores(rows, USER_FEATURES, "cluster_id")["ch"]}, "ch double")
-
-
 def k_sweep(spark: SparkSession, root: str, seed: int = 0, restarts: int = 10, run_ts: str | None = None,
             out: str | None = None) -> DataFrame:
     """k-means for k = 2..10 over the scaled user features, each scored by sil, dbi and ch;
@@ -165,30 +124,26 @@ def best_k(spark: SparkSession, root: str, restarts: int = 10) -> DataFrame:
     return clustering.best_k(k_sweep(spark, root, restarts=restarts))
 
 
-def segment_projection(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and segment centroids on the first two centred principal components."""
-    rows = assigned_users(Pipeline(spark, root))
-    pca = features.CentredPCA.fit(rows, USER_FEATURES, 2)
-    proj = rows.select("user_id", F.col("cluster_id").alias("segment"), *pca.projection(["pc1", "pc2"])).persist()
-    pts = proj.select(F.lit("row").alias("kind"), F.col("user_id").alias("id"), "segment", "pc1", "pc2")
+def segment_projection_rows(rows: DataFrame, cols: list[str], key: str, seg: str) -> DataFrame:
+    """Rows and segment centroids on the first two centred principal components of ``cols``:
+    (kind 'row' or 'centroid', id, segment, pc1, pc2). A centroid is the mean of its rows'
+    coordinates; rows without a segment are kept as points only."""
+    pca = features.CentredPCA.fit(rows, cols, 2)
+    proj = rows.select(key, F.col(seg).alias("segment"), *pca.projection(["pc1", "pc2"])).persist()
+    pts = proj.select(F.lit("row").alias("kind"), F.col(key).cast("string").alias("id"), "segment", "pc1", "pc2")
     cen = (proj.where(F.col("segment").isNotNull()).groupBy("segment")
            .agg(F.avg("pc1").alias("pc1"), F.avg("pc2").alias("pc2"))
            .select(F.lit("centroid").alias("kind"), F.col("segment").cast("string").alias("id"), "segment", "pc1", "pc2"))
     return pts.unionByName(cen)
 
 
-def publish_user_segments(spark: SparkSession, root: str, table: str = "user_segments",
-                          out: str | None = None) -> DataFrame:
-    """Atomically replace the published user segment table with the stand-in assignment."""
-    a = assign_to_centroids(spark, root).select("user_id", "cluster_id")
-    return table_overwrite_sink(a, table, f"{_out(spark, out)}/tables")
-
-
-def attach_event_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Every clean event with its user's segment (null when the user has none)."""
-    p = Pipeline(spark, root)
-    a = assign_to_centroids(spark, root).select("user_id", F.col("cluster_id").alias("user_segment"))
-    return p.clean.select("event_id", "user_id").join(a, "user_id", "left").select("event_id", "user_id", "user_segment")
+def attach_user_segments(events: DataFrame, assignments: DataFrame, name: str = "user_segment") -> DataFrame:
+    """Every event (event_id, user_id) with its user's cluster_id from ``assignments``
+    (user_id, cluster_id) as ``name``; null when the user has none or user_id is null.
+    One hash join on user_id: AQE broadcasts the assignments when they are small and
+    splits a hot user's partition when one user holds many events."""
+    a = assignments.select("user_id", F.col("cluster_id").alias(name))
+    return events.select("event_id", "user_id").join(a, "user_id", "left").select("event_id", "user_id", name)
 
 
 def user_segment_run(spark: SparkSession, root: str, k: int = 3, seed: int = 0, restarts: int = 10,

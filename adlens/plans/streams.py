@@ -54,14 +54,15 @@ def streaming_ad_rates(spark: SparkSession, root: str, run: str | None = None) -
     return spark.read.parquet(out)
 
 
-def streaming_event_segments(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
-    """Arriving events tagged with the published stand-in user assignment."""
-    from adlens.plans.segments import assign_to_centroids
+def streaming_event_segments(spark: SparkSession, root: str, assignments: DataFrame,
+                             run: str | None = None) -> DataFrame:
+    """Arriving events tagged with their user's segment from ``assignments`` (user_id,
+    cluster_id), published to a table first; a stream-static join per micro-batch."""
     folder = stream_folder(spark, run)
     clean = run_dedup(spark, root, folder)
-    assignments = assign_to_centroids(spark, root).select("user_id", F.col("cluster_id").alias("user_segment"))
     published = f"{folder}/user_segments"
-    assignments.write.mode("overwrite").parquet(published)
+    (assignments.select("user_id", F.col("cluster_id").cast("int").alias("user_segment"))
+     .write.mode("overwrite").parquet(published))
     out = f"{folder}/event_segments"
     events.event_segments_stream(spark, clean, spark.read.parquet(published), out,
                                  f"{folder}/checkpoints/event_segments").awaitTermination()
