@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -206,3 +206,19 @@ def segment_profile_report(rollup: DataFrame, segment: str, digits: int = 4) ->
 def preview(df: DataFrame, order: list[str], n: int = 100) -> DataFrame:
     """The first n rows in ``order`` (a per-partition top n, then a merge)."""
     return df.orderBy(*order).limit(n)
+
+
+def weekly_shares(df: DataFrame, segment: str, ts: str = "ts") -> DataFrame:
+    """Per segment and week (starting Monday): rows, and that week's share of the segment's
+    rows with a time. The null segment is its own group; rows without a time are left out.
+
+    One aggregation to (segment, week) rows, combined map-side, so the window that
+    totals each segment runs over segments × weeks rows, never over the events.
+    """
+    # The Monday on or before the day: date arithmetic only, independent of the session zone.
+    week = F.next_day(F.date_sub(F.to_date(F.col(ts)), 7), "Mon")
+    per_week = (df.where(F.col(ts).isNotNull())
+                .groupBy(F.col(segment).alias("segment"), week.alias("week_start"))
+                .agg(F.count(F.lit(1)).cast("long").alias("events")))
+    total = F.sum("events").over(Window.partitionBy("segment"))
+    return per_week.select("segment", "week_start", "events", (F.col("events") / total).alias("share"))

@@ -407,3 +407,14 @@ def entity_segment_run(spark: SparkSession, root: str, seed: int = 0, restarts:
     snapshot_sink(rows, o, "train_with_entity_segments", stamp)
     uf.unpersist()
     return spark.read.parquet(f"{o}/train_with_entity_segments").where(F.col("run_ts") == stamp).drop("run_ts")
+
+
+def segment_drift(spark: SparkSession, root: str, k: int = 3, seed: int = 0, restarts: int = 10) -> DataFrame:
+    """Whether user segments hold steady over the log: the behaviour segments of
+    ``kmeans_segments`` carried onto every clean event, then per segment each week's
+    share of that segment's events (segment null for users without features)."""
+    p = Pipeline(spark, root, seed=seed)
+    res, feats = fit_user_segments(p, k, seed, restarts)
+    assignments = feats.select("user_id", *res.assign("cluster_id"))
+    events = p.clean.select("user_id", "ts").join(assignments, "user_id", "left")
+    return reports.weekly_shares(events, "cluster_id", "ts")
