@@ -154,49 +154,64 @@ def _start_rows(data: DataFrame, cols: list[str], n: int, seed: int, restarts: i
     return picked
 
 
-def _partial_sums_fn(cols: list[str], runs: dict, weight: str | None):
+def _partial_sums_fn(cols: list[str], runs: dict, weight: str | None, previous: dict | None = None):
     """Per Arrow batch: nearest center of every row under every restart (ties to the
-    lower id), and per (restart, cluster) the weight, cost and weighted feature sums."""
+    lower id), and per (restart, cluster) the weight, cost and weighted feature sums,
+    and the weight of rows whose nearest center differs from the one under the
+    restart's ``previous`` centers (when given)."""
     centers = {r: np.asarray(c, dtype=float) for r, c in runs.items()}
+    before = {r: np.asarray(c, dtype=float) for r, c in (previous or {}).items()}
     d = len(cols)
 
+    def nearest(x, c):
+        d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+        ids = np.argmin(d2, axis=1)
+        return ids, d2[np.arange(len(x)), ids]
+
     def fn(batches):
-        acc = {r: np.zeros((len(c), d + 2)) for r, c in centers.items()}
+        acc = {r: np.zeros((len(c), d + 3)) for r, c in centers.items()}
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[cols].to_numpy(dtype=float)
             w = pdf[weight].to_numpy(dtype=float) if weight else np.ones(len(x))
             for r, c in centers.items():
-                d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-                ids = np.argmin(d2, axis=1)
-                best = d2[np.arange(len(x)), ids]
+                ids, best = nearest(x, c)
                 k = len(c)
                 acc[r][:, 0] += np.bincount(ids, weights=w, minlength=k)
                 acc[r][:, 1] += np.bincount(ids, weights=w * best, minlength=k)
                 for j in range(d):
                     acc[r][:, 2 + j] += np.bincount(ids, weights=w * x[:, j], minlength=k)
+                if r in before:
+                    moved = (ids != nearest(x, before[r])[0]).astype(float)
+                    acc[r][:, 2 + d] += np.bincount(ids, weights=w * moved, minlength=k)
         rows = [(r, i, *acc[r][i].tolist()) for r in acc for i in range(acc[r].shape[0]) if acc[r][i, 0] > 0]
-        yield pd.DataFrame(rows, columns=["r", "id", "_sw", "_cost"] + [f"_s{j}" for j in range(d)])
+        yield pd.DataFrame(rows, columns=["r", "id", "_sw", "_cost"] + [f"_s{j}" for j in range(d)] + ["_chg"])
     return fn
 
 
-def _lloyd_pass(data: DataFrame, cols: list[str], runs: dict, weight: str | None) -> dict:
+def _lloyd_pass(data: DataFrame, cols: list[str], runs: dict, weight: str | None,
+                previous: dict | None = None) -> tuple[dict, dict]:
     """One assignment-and-mean pass for every active restart at once.
 
     Each task assigns its rows under every restart's centers in NumPy over
     Arrow batches and emits only restarts × k partial sums, which one small
-    aggregation adds up. Returns {restart: {cluster: (mean, weight, cost)}}.
+    aggregation adds up. Returns {restart: {cluster: (mean, weight, cost)}} and,
+    per restart with ``previous`` centers, the weight of rows that changed cluster.
     """
     d = len(cols)
-    schema = "r int, id int, _sw double, _cost double, " + ", ".join(f"_s{j} double" for j in range(d))
-    parts = data.mapInPandas(_partial_sums_fn(cols, runs, weight), schema)
+    schema = ("r int, id int, _sw double, _cost double, " + ", ".join(f"_s{j} double" for j in range(d))
+              + ", _chg double")
+    parts = data.mapInPandas(_partial_sums_fn(cols, runs, weight, previous), schema)
     g = (parts.groupBy("r", "id").agg(F.sum("_sw").alias("_sw"), F.sum("_cost").alias("_cost"),
-                                      *[F.sum(f"_s{j}").alias(f"_s{j}") for j in range(d)]).collect())
+                                      *[F.sum(f"_s{j}").alias(f"_s{j}") for j in range(d)],
+                                      F.sum("_chg").alias("_chg")).collect())
     out: dict = {r: {} for r in runs}
+    changed: dict = {r: 0.0 for r in runs}
     for row in g:
         out[row["r"]][row["id"]] = ([row[f"_s{j}"] / row["_sw"] for j in range(d)], row["_sw"], row["_cost"])
-    return out
+        changed[row["r"]] += row["_chg"]
+    return out, changed
 
 
 def kmeans_fit_many(df: DataFrame, cols: list[str], ks: list[int], seed: int = 0, restarts: int = 10,
@@ -221,25 +236,32 @@ def kmeans_fit_many(df: DataFrame, cols: list[str], ks: list[int], seed: int = 0
         if not runs:
             raise ValueError("no rows with complete features to cluster")
         final: dict = {}
+        previous: dict = {}
         for _ in range(max_iter):
             if not runs:
                 break
             keyed = dict(enumerate(runs))
-            res = _lloyd_pass(data, cols, {i: runs[key] for i, key in keyed.items()}, weight_col)
+            res, changed = _lloyd_pass(data, cols, {i: runs[key] for i, key in keyed.items()}, weight_col,
+                                       {i: previous[key] for i, key in keyed.items() if key in previous})
             nxt = {}
             for i, key in keyed.items():
                 centers, got = runs[key], res[i]
                 new = [got[j][0] if j in got else c for j, c in enumerate(centers)]
                 moved = max(abs(a - b) for c0, c1 in zip(centers, new) for a, b in zip(c0, c1))
-                if moved <= tol:
+                # No row changed cluster since the previous centers: these centers are the
+                # means of exactly these members. This holds however the partial sums were
+                # ordered, where an exact comparison of the means could miss it by a bit.
+                settled = key in previous and changed[i] == 0 and all(j in got for j in range(len(centers)))
+                if moved <= tol or settled:
                     final[key] = (centers, sum(v[2] for v in got.values()),
                                   [got[j][1] if j in got else 0.0 for j in range(len(centers))])
                 else:
                     nxt[key] = new
+                    previous[key] = centers
             runs = nxt
         if runs:
             keyed = dict(enumerate(runs))
-            res = _lloyd_pass(data, cols, {i: runs[key] for i, key in keyed.items()}, weight_col)
+            res, _ = _lloyd_pass(data, cols, {i: runs[key] for i, key in keyed.items()}, weight_col)
             for i, key in keyed.items():
                 got = res[i]
                 final[key] = (runs[key], sum(v[2] for v in got.values()),

@@ -143,3 +143,17 @@ def test_sweep_fit_equals_single_k_fit(spark):
         alone = clustering.kmeans_fit(df, ["x", "y"], k, seed=5, restarts=3)
         assert fits[k].centers == alone.centers
         assert fits[k].cost == pytest.approx(alone.cost, rel=1e-12)
+
+
+def test_pass_counts_rows_that_changed_cluster():
+    import pandas as pd
+    from adlens.operators.clustering import _partial_sums_fn
+    # made-up points on a line; moving the second center from 10 to 5 flips x = 3 and x = 4
+    pdf = pd.DataFrame({"x": [0.0, 1.0, 2.0, 3.0, 4.0, 10.0], "w": [1.0, 1.0, 2.0, 3.0, 1.0, 1.0]})
+    before = {0: [[0.0], [10.0]]}
+    now = {0: [[0.0], [5.0]]}
+    out = next(_partial_sums_fn(["x"], now, "w", before)(iter([pdf])))
+    assert out["_chg"].sum() == pytest.approx(3.0 + 1.0)
+    same = next(_partial_sums_fn(["x"], now, "w", now)(iter([pdf])))
+    assert same["_chg"].sum() == 0
+    assert list(out.sort_values("id")["_sw"]) == [4.0, 5.0]
