@@ -252,3 +252,19 @@ class CentredPCA:
     def loadings(self) -> list[tuple[int, str, float, float]]:
         return [(j + 1, c, float(self.components[i, j]), self.explained_variance_ratio[j])
                 for j in range(self.components.shape[1]) for i, c in enumerate(self.cols)]
+
+
+# Reference SQL (DuckDB dialect) for tag counts, over a view named users_latest (the
+# upserted user dimension) and the ads view: one row per (source, id, tag).
+TAG_COUNTS_SQL = r"""
+WITH pieces AS (
+  SELECT 'user' AS source, user_id AS id, lower(regexp_replace(t, '^\s+|\s+$', '', 'g')) AS tag
+  FROM users_latest, unnest(string_split(interests, ',')) AS s(t)
+  WHERE interests IS NOT NULL
+  UNION ALL
+  SELECT 'ad' AS source, CAST(ad_id AS VARCHAR) AS id, lower(regexp_replace(t, '^\s+|\s+$', '', 'g')) AS tag
+  FROM ads, unnest(string_split(target_interests, ',')) AS s(t)
+  WHERE target_interests IS NOT NULL
+)
+SELECT source, id, tag, CAST(count(*) AS INTEGER) AS n FROM pieces WHERE tag <> '' GROUP BY source, id, tag
+"""

@@ -174,3 +174,28 @@ WITH n AS (
 SELECT user_id, user_gender, user_age, interests, country, registered_at, CAST(versions AS INTEGER) AS versions
 FROM r WHERE rn = 1
 """
+
+# Reference SQL over clean plus the ads, campaigns and users views for the integrity
+# report: one row per check, each a count over the named table.
+DIMENSION_INTEGRITY_SQL = r"""
+WITH u AS (
+  SELECT NULLIF(upper(regexp_replace(user_id, '^\s+|\s+$', '', 'g')), '') AS user_id FROM users
+), checks AS (
+  SELECT 'ads_duplicate_key' AS "check",
+         (SELECT count(*) FROM (SELECT ad_id FROM ads WHERE ad_id IS NOT NULL GROUP BY ad_id HAVING count(*) > 1)) AS n
+  UNION ALL SELECT 'ads_unknown_campaign',
+         (SELECT count(*) FROM ads a WHERE a.campaign_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM campaigns k WHERE k.campaign_id = a.campaign_id))
+  UNION ALL SELECT 'campaigns_without_ads',
+         (SELECT count(*) FROM campaigns k WHERE NOT EXISTS (SELECT 1 FROM ads a WHERE a.campaign_id = k.campaign_id))
+  UNION ALL SELECT 'users_duplicate_key',
+         (SELECT count(*) FROM (SELECT user_id FROM u WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1))
+  UNION ALL SELECT 'events_null_ad', (SELECT count(*) FROM clean WHERE ad_id IS NULL)
+  UNION ALL SELECT 'events_unknown_ad',
+         (SELECT count(*) FROM clean c WHERE c.ad_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ads a WHERE a.ad_id = c.ad_id))
+  UNION ALL SELECT 'events_null_user', (SELECT count(*) FROM clean WHERE user_id IS NULL)
+  UNION ALL SELECT 'events_unknown_user',
+         (SELECT count(*) FROM clean c WHERE c.user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM u WHERE u.user_id = c.user_id))
+)
+SELECT "check", CAST(n AS BIGINT) AS n FROM checks
+"""

@@ -222,3 +222,10 @@ def weekly_shares(df: DataFrame, segment: str, ts: str = "ts") -> DataFrame:
                 .agg(F.count(F.lit(1)).cast("long").alias("events")))
     total = F.sum("events").over(Window.partitionBy("segment"))
     return per_week.select("segment", "week_start", "events", (F.col("events") / total).alias("share"))
+
+
+# Reference SQL over clean: the first 100 clean events by time, then event id.
+EVENT_PREVIEW_SQL = """
+SELECT event_id, ad_id, user_id, ts, day_of_week, event_type, ingested_at
+FROM clean ORDER BY ts, event_id LIMIT 100
+"""

@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from adlens.operators import funnel, ingest
+from adlens.operators import features, funnel, ingest, reports
 from adlens.plans import jobs
 
 TABLES = ["ad_events", "ads", "campaigns", "users"]
@@ -100,3 +100,18 @@ def test_campaign_kpis_by_campaign_match_sql(spark, duck, data_dir):
     _check(jobs.campaign_kpis_by_campaign(spark, data_dir), duck,
            f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}), "
            + funnel.CAMPAIGN_KPIS_BY_CAMPAIGN_SQL.strip()[len("WITH "):])
+
+
+def test_dimension_integrity_report_matches_sql(spark, duck, data_dir):
+    _check(jobs.dimension_integrity_report(spark, data_dir), duck,
+           f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}), " + ingest.DIMENSION_INTEGRITY_SQL.strip()[len("WITH "):])
+
+
+def test_tag_counts_match_sql(spark, duck, data_dir):
+    _check(jobs.tag_counts(spark, data_dir), duck,
+           f"WITH users_latest AS ({ingest.USERS_LATEST_SQL}), " + features.TAG_COUNTS_SQL.strip()[len("WITH "):])
+
+
+def test_event_preview_matches_sql(spark, duck, data_dir):
+    _check(jobs.event_preview(spark, data_dir), duck,
+           f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}) {reports.EVENT_PREVIEW_SQL}")
