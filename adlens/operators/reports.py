@@ -229,3 +229,32 @@ EVENT_PREVIEW_SQL = """
 SELECT event_id, ad_id, user_id, ts, day_of_week, event_type, ingested_at
 FROM clean ORDER BY ts, event_id LIMIT 100
 """
+
+
+# The enriched columns the two profiles describe, with the Spark type name of each
+# numeric one as the numeric profile reports it.
+PROFILED_NUMERIC_TYPES = [("event_id", "bigint"), ("ad_id", "bigint"), ("campaign_id", "bigint"),
+                          ("duration_days", "int"), ("total_budget", "decimal(18,2)"), ("user_age", "int"),
+                          ("imp", "int"), ("click", "int"), ("purchase", "int"), ("engagement", "int")]
+PROFILED_TEXT_COLUMNS = ["user_id", "day_of_week", "event_type", "ad_platform", "ad_type", "target_gender",
+                         "target_age_group", "target_interests", "user_gender", "interests"]
+
+# Reference SQL over a view named enriched: one row per numeric column with counts,
+# mean, sample deviation, extremes and linearly interpolated quartiles.
+PROFILE_NUMERIC_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", '{t}' AS type, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count({c}) AS BIGINT) AS non_null, CAST(avg({c}) AS DOUBLE) AS mean,
+       CAST(stddev_samp({c}) AS DOUBLE) AS std, CAST(min({c}) AS DOUBLE) AS min,
+       CAST(quantile_cont({c}, 0.25) AS DOUBLE) AS q1, CAST(quantile_cont({c}, 0.5) AS DOUBLE) AS median,
+       CAST(quantile_cont({c}, 0.75) AS DOUBLE) AS q3, CAST(max({c}) AS DOUBLE) AS max
+FROM enriched""" for c, t in PROFILED_NUMERIC_TYPES)
+
+# Reference SQL over a view named enriched: one row per text column with non-null and
+# distinct counts and the most frequent value (ties to the smallest).
+PROFILE_CATEGORICAL_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column",
+       CAST((SELECT count({c}) FROM enriched) AS BIGINT) AS non_null,
+       CAST((SELECT count(DISTINCT {c}) FROM enriched) AS BIGINT) AS "distinct",
+       (SELECT {c} FROM enriched WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS top,
+       CAST(coalesce((SELECT max(n) FROM (SELECT count(*) AS n FROM enriched WHERE {c} IS NOT NULL GROUP BY {c})), 0)
+            AS BIGINT) AS freq""" for c in PROFILED_TEXT_COLUMNS)

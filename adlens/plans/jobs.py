@@ -18,10 +18,8 @@ from adlens.plans.context import CATEGORICAL_COLUMNS, Pipeline
 from adlens.session import workspace
 from adlens.sources.snapshots import snapshot_sink
 
-NUMERIC_PROFILE_COLUMNS = ["event_id", "ad_id", "campaign_id", "duration_days", "total_budget", "user_age",
-                           "imp", "click", "purchase", "engagement"]
-TEXT_PROFILE_COLUMNS = ["user_id", "day_of_week", "event_type", "ad_platform", "ad_type", "target_gender",
-                        "target_age_group", "target_interests", "user_gender", "interests"]
+NUMERIC_PROFILE_COLUMNS = [c for c, _ in reports.PROFILED_NUMERIC_TYPES]
+TEXT_PROFILE_COLUMNS = reports.PROFILED_TEXT_COLUMNS
 ROLLUP_MEAN_COLUMNS = ["impressions", "clicks", "purchases", "engagements", "mean_hour", "ctr", "cvr", "eng_rate"]
 AD_TYPES = ["Carousel", "Image", "Stories", "Video"]
 

@@ -115,3 +115,16 @@ def test_tag_counts_match_sql(spark, duck, data_dir):
 def test_event_preview_matches_sql(spark, duck, data_dir):
     _check(jobs.event_preview(spark, data_dir), duck,
            f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}) {reports.EVENT_PREVIEW_SQL}")
+
+
+def _over_enriched(sql):
+    return (f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}), enriched AS ({funnel.ENRICH_EVENTS_SQL}) "
+            f"SELECT * FROM ({sql})")
+
+
+def test_profile_numeric_matches_sql(spark, duck, data_dir):
+    _check(jobs.profile_numeric(spark, data_dir), duck, _over_enriched(reports.PROFILE_NUMERIC_SQL))
+
+
+def test_profile_categorical_matches_sql(spark, duck, data_dir):
+    _check(jobs.profile_categorical(spark, data_dir), duck, _over_enriched(reports.PROFILE_CATEGORICAL_SQL))
