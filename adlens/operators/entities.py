@@ -100,3 +100,20 @@ def entity_attributes_first(rollup: DataFrame, train: DataFrame) -> DataFrame:
     (by ts, then event_id; a duplicated users row ties and the smallest wins)."""
     attrs = first_per_key(train, "user_id", ["ts", "event_id"], ["user_gender", "user_age", "interests"])
     return rollup.select("user_id", "impressions", "clicks").join(attrs, "user_id", "left")
+
+
+# Reference SQL over clean plus views timed (event_time_features) and chrono
+# (chronological_split): eight behaviour features per user from the train part.
+USER_BEHAVIOUR_FEATURES_SQL = """
+SELECT c.user_id,
+       CAST(sum(CASE WHEN c.event_type IN ('Click', 'Purchase') THEN 1 ELSE 0 END) AS BIGINT) AS click_cnt,
+       CAST(sum(CASE WHEN c.event_type = 'Purchase' THEN 1 ELSE 0 END) AS BIGINT) AS purchase_cnt,
+       sum(CASE WHEN c.event_type IN ('Click', 'Purchase') THEN 1 ELSE 0 END) / greatest(count(*), 1) AS ctr,
+       sum(CASE WHEN c.event_type = 'Purchase' THEN 1 ELSE 0 END)
+         / greatest(sum(CASE WHEN c.event_type IN ('Click', 'Purchase') THEN 1 ELSE 0 END), 1) AS cvr,
+       avg(t.weekday_sin) AS avg_weekday_sin, avg(t.weekday_cos) AS avg_weekday_cos,
+       avg(t.hour_sin) AS avg_hour_sin, avg(t.hour_cos) AS avg_hour_cos
+FROM clean c JOIN timed t ON c.event_id = t.event_id JOIN chrono s ON c.event_id = s.event_id
+WHERE s.split = 'train' AND c.user_id IS NOT NULL
+GROUP BY c.user_id
+"""

@@ -268,3 +268,26 @@ WITH pieces AS (
 )
 SELECT source, id, tag, CAST(count(*) AS INTEGER) AS n FROM pieces WHERE tag <> '' GROUP BY source, id, tag
 """
+
+# Reference SQL over clean: calendar parts, whole days since the first event, the
+# weekday index (Monday 0) and the cyclic encodings of hour and weekday.
+EVENT_TIME_FEATURES_SQL = """
+SELECT event_id, CAST(month(ts) AS INTEGER) AS month, CAST(day(ts) AS INTEGER) AS day,
+       CAST(hour(ts) AS INTEGER) AS hour,
+       CAST((epoch_us(ts) - (SELECT epoch_us(min(ts)) FROM clean)) // 86400000000 AS BIGINT) AS day_from_start,
+       CAST(isodow(ts) - 1 AS INTEGER) AS weekday,
+       sin(2 * pi() * hour(ts) / 24) AS hour_sin, cos(2 * pi() * hour(ts) / 24) AS hour_cos,
+       sin(2 * pi() * (isodow(ts) - 1) / 7) AS weekday_sin, cos(2 * pi() * (isodow(ts) - 1) / 7) AS weekday_cos
+FROM clean
+"""
+
+# Reference SQL over a view named behaviour (user_id, click_cnt, purchase_cnt): both
+# counts standardized with the population deviation; a constant column gives 0.
+SCALE_USER_COUNTS_SQL = """
+SELECT user_id,
+       CASE WHEN stddev_pop(click_cnt) OVER () = 0 THEN 0.0
+            ELSE (click_cnt - avg(click_cnt) OVER ()) / stddev_pop(click_cnt) OVER () END AS click_cnt_z,
+       CASE WHEN stddev_pop(purchase_cnt) OVER () = 0 THEN 0.0
+            ELSE (purchase_cnt - avg(purchase_cnt) OVER ()) / stddev_pop(purchase_cnt) OVER () END AS purchase_cnt_z
+FROM behaviour
+"""

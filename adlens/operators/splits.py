@@ -271,3 +271,13 @@ def exact_quantiles(df: DataFrame, value: Column, qs: list[float], scale: int =
         a, b = at[lo + 1], at[min(m, lo + 2)]
         out.append(a + (b - a) * frac)
     return out
+
+
+# Reference SQL over clean: the last ceil(n / 5) events by (ts, event_id) are test.
+CHRONOLOGICAL_SPLIT_SQL = """
+SELECT event_id, ts,
+       CASE WHEN row_number() OVER (ORDER BY ts, event_id)
+                 > (SELECT count(*) FROM clean) - ((SELECT count(*) FROM clean) + 4) // 5
+            THEN 'test' ELSE 'train' END AS split
+FROM clean
+"""

@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from adlens.operators import features, funnel, ingest, reports
+from adlens.operators import entities, features, funnel, ingest, reports, splits
 from adlens.plans import jobs
 
 TABLES = ["ad_events", "ads", "campaigns", "users"]
@@ -128,3 +128,28 @@ def test_profile_numeric_matches_sql(spark, duck, data_dir):
 
 def test_profile_categorical_matches_sql(spark, duck, data_dir):
     _check(jobs.profile_categorical(spark, data_dir), duck, _over_enriched(reports.PROFILE_CATEGORICAL_SQL))
+
+
+def _behaviour_sql(sql):
+    return (f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}), timed AS ({features.EVENT_TIME_FEATURES_SQL}), "
+            f"chrono AS ({splits.CHRONOLOGICAL_SPLIT_SQL}) {sql}")
+
+
+def test_event_time_features_match_sql(spark, duck, data_dir):
+    _check(jobs.event_time_features(spark, data_dir), duck,
+           f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}) {features.EVENT_TIME_FEATURES_SQL}")
+
+
+def test_chronological_split_matches_sql(spark, duck, data_dir):
+    _check(jobs.chronological_split(spark, data_dir), duck,
+           f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}) {splits.CHRONOLOGICAL_SPLIT_SQL}")
+
+
+def test_user_behaviour_features_match_sql(spark, duck, data_dir):
+    _check(jobs.user_behaviour_features(spark, data_dir), duck, _behaviour_sql(entities.USER_BEHAVIOUR_FEATURES_SQL))
+
+
+def test_scale_user_counts_match_sql(spark, duck, data_dir):
+    behaviour = f"behaviour AS ({entities.USER_BEHAVIOUR_FEATURES_SQL})"
+    _check(jobs.scale_user_counts(spark, data_dir), duck,
+           _behaviour_sql("").rstrip() + f", {behaviour} {features.SCALE_USER_COUNTS_SQL}")
