@@ -393,6 +393,12 @@ def centroid_scores(df: DataFrame, cols: list[str], seg: str, weight: str | None
     h = rows.groupBy("_seg").agg(F.sum(F.col("_w") * F.sqrt(d2)).alias("_sd"), F.sum(F.col("_w") * d2).alias("_w2")).collect()
     spread = {r["_seg"]: r["_sd"] / size[r["_seg"]] for r in h}
     within = sum(r["_w2"] for r in h)
+    return _index_values(segs, cen, size, spread, within)
+
+
+def _index_values(segs: list, cen: dict, size: dict, spread: dict, within: float) -> dict:
+    """Davies-Bouldin and Calinski-Harabasz from per-segment centroids, sizes, mean
+    distances to the centroid and the within-segment sum of squares."""
     k = len(segs)
     ratios = []
     for i in segs:
@@ -429,3 +435,105 @@ def best_k(scores: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _silhouette_many_fn(cols: list[str], labels: dict, ref_x: np.ndarray, ref_labels: dict, block: int = 512):
+    """Per task: for every labeling, the sum and count of the rows' silhouette values
+    against the broadcast reference rows (the whole scored set, so sums are complete)."""
+    index = {k: {v: i for i, v in enumerate(sorted(set(ref_labels[k].tolist())))} for k in labels}
+    counts = {k: np.bincount([index[k][v] for v in ref_labels[k]], minlength=len(index[k])).astype(float)
+              for k in labels}
+    onehot = {}
+    for k in labels:
+        m = np.zeros((len(ref_x), len(index[k])))
+        m[np.arange(len(ref_x)), [index[k][v] for v in ref_labels[k]]] = 1.0
+        onehot[k] = m
+
+    def fn(batches):
+        acc = {k: [0.0, 0] for k in labels}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[cols].to_numpy(dtype=float)
+            for s in range(0, len(x), block):
+                xb = x[s:s + block]
+                d2 = (np.sum(xb * xb, axis=1)[:, None] + np.sum(ref_x * ref_x, axis=1)[None, :]
+                      - 2.0 * xb @ ref_x.T)
+                dist = np.sqrt(np.maximum(d2, 0.0))
+                rows = np.arange(len(xb))
+                for k, col in labels.items():
+                    if len(index[k]) < 2:
+                        continue
+                    lab = np.array([index[k][v] for v in pdf[col].iloc[s:s + block]])
+                    sums = dist @ onehot[k]
+                    own_n = counts[k][lab]
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        a = sums[rows, lab] / (own_n - 1.0)
+                        means = sums / counts[k][None, :]
+                    means[rows, lab] = np.inf
+                    b = means.min(axis=1)
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        value = np.where(own_n <= 1, 0.0,
+                                         np.where((a == 0) & (b == 0), 0.0, (b - a) / np.maximum(a, b)))
+                    acc[k][0] += float(value.sum())
+                    acc[k][1] += len(value)
+        yield pd.DataFrame([(k, v[0], v[1]) for k, v in acc.items()], columns=["_k", "_sum", "_n"])
+    return fn
+
+
+def scores_for_labelings(df: DataFrame, cols: list[str], labels: dict, key: str, exact_limit: int = 10000,
+                         seed: int = 42) -> dict:
+    """sil, dbi and ch of several labelings of the same rows ({name: label column}), in
+    a fixed number of passes however many labelings there are.
+
+    Silhouette is exact when there are at most ``exact_limit`` rows, else it is
+    taken among the seeded sample of ``exact_limit`` rows (the sample depends on
+    the key only, so every labeling sees the same rows). Each pass computes the
+    distance blocks once and reduces them under every labeling. Davies-Bouldin
+    and Calinski-Harabasz use every row: two aggregations over the rows exploded
+    to (labeling, segment), combined map-side, so only labelings × segments rows
+    reach the driver. Each value equals that of scoring the labeling alone.
+    """
+    spark = df.sparkSession
+    names = list(labels)
+    rows = df.select(key, *cols, *[F.col(labels[k]).cast("long").alias(f"_l{i}") for i, k in enumerate(names)])
+    rows = rows.dropna(subset=[*cols, *[f"_l{i}" for i in range(len(names))]]).persist()
+    try:
+        n = rows.count()
+        pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("_k"), F.col(f"_l{i}").alias("_seg"))
+                                    for i in range(len(names))])).alias("_p")
+        stacked = rows.select(*cols, pairs).select(F.col("_p._k").alias("_k"), F.col("_p._seg").alias("_seg"), *cols)
+        g = stacked.groupBy("_k", "_seg").agg(F.count(F.lit(1)).cast("double").alias("_n"),
+                                            *[F.sum(F.col(c)).alias(c) for c in cols]).collect()
+        cen = {(r["_k"], r["_seg"]): np.array([r[c] / r["_n"] for c in cols]) for r in g}
+        size = {(r["_k"], r["_seg"]): r["_n"] for r in g}
+        d2 = F.expr("CASE " + " ".join(f"WHEN _k = {kk} AND _seg = {sg} THEN {sq_distance_sql(cols, c)}"
+                                       for (kk, sg), c in cen.items()) + " END")
+        h = stacked.groupBy("_k", "_seg").agg(F.sum(F.sqrt(d2)).alias("_sd"), F.sum(d2).alias("_w2")).collect()
+        out = {}
+        for i, k in enumerate(names):
+            segs = sorted(sg for (kk, sg) in cen if kk == i)
+            if len(segs) < 2:
+                out[k] = {"sil": None, "dbi": None, "ch": None}
+                continue
+            mine = [r for r in h if r["_k"] == i]
+            out[k] = _index_values(segs, {sg: cen[(i, sg)] for sg in segs}, {sg: size[(i, sg)] for sg in segs},
+                                   {r["_seg"]: r["_sd"] / size[(i, r["_seg"])] for r in mine},
+                                   sum(r["_w2"] for r in mine))
+        keyed = rows.where(F.col(key).isNotNull())
+        scored = keyed if n <= exact_limit else keyed.where(sample_exact_rule(keyed, key, exact_limit, seed))
+        label_cols = [f"_l{i}" for i in range(len(names))]
+        ref = scored.select(*cols, *label_cols).toPandas()
+        fn = _silhouette_many_fn(cols, {i: f"_l{i}" for i in range(len(names))}, ref[cols].to_numpy(dtype=float),
+                                 {i: ref[f"_l{i}"].to_numpy() for i in range(len(names))})
+        parts = (scored.select(*cols, *label_cols).mapInPandas(fn, "_k long, _sum double, _n long")
+                 .groupBy("_k").agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")).collect())
+        got = {r["_k"]: r for r in parts}
+        for i, k in enumerate(names):
+            r = got.get(i)
+            multi = out[k]["dbi"] is not None or out[k]["ch"] is not None
+            out[k]["sil"] = r["_sum"] / r["_n"] if (r is not None and r["_n"] and multi
+                                                  and ref[f"_l{i}"].nunique() >= 2) else None
+        return out
+    finally:
+        rows.unpersist()

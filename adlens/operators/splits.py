@@ -20,6 +20,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlens.functions.columns import ceil_share, exact_fraction, is_click, ts_micros
 from adlens.functions.hashing import seeded_hash
@@ -227,13 +228,18 @@ def stratified_folds_column(df: DataFrame, label: Column, key: str, k: int = 5,
 
 def sample_exact_rule(df: DataFrame, key: str, n: int = 10000, seed: int = 42,
                       purpose: str = "sample") -> Column:
-    """A predicate selecting exactly min(n, rows) rows: those with the n smallest seeded hashes."""
+    """A predicate selecting exactly min(n, rows) rows: those with the n smallest seeded hashes.
+
+    Equal hashes are ordered by the key itself when it is an integer, otherwise by a
+    second seeded hash of it (the threshold search orders whole numbers)."""
     h = seeded_hash(purpose, seed, key)
+    integral = isinstance(df.schema[key].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+    tie = F.col(key) if integral else seeded_hash(f"{purpose}-tie", seed, key)
     total = df.count()
     if total <= n:
         return F.lit(True)
-    (thr,) = order_statistics(df, [h, F.col(key)], [(F.lit(True), n)])
-    return _lex_le([h, F.col(key)], thr)
+    (thr,) = order_statistics(df, [h, tie], [(F.lit(True), n)])
+    return _lex_le([h, tie], thr)
 
 
 def chronological_split_rule(clean: DataFrame, ts: str = "ts", key: str = "event_id",

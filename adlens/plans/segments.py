@@ -71,11 +71,11 @@ def sweep_with_fits(rows: DataFrame, cols: list[str], key: str, ks=range(2, 11),
     try:
         out = []
         fits = clustering.kmeans_fit_many(data, cols, list(ks), seed, restarts, 300, weight_col=weight)
+        scored = data.select(key, *cols, *[c for k in ks for c in fits[k].assign(f"_seg{k}")])
+        scores = clustering.scores_for_labelings(scored, cols, {k: f"_seg{k}" for k in ks}, key,
+                                                 SAMPLE_SIZE, SAMPLE_SEED)
         for k in ks:
-            res = fits[k]
-            scored = data.select(key, *cols, *([weight] if weight else []), *res.assign("_seg"))
-            sc = fit_scores(scored, cols, "_seg", key)
-            out.append((int(k), sc["sil"], sc["dbi"], sc["ch"]))
+            out.append((int(k), scores[k]["sil"], scores[k]["dbi"], scores[k]["ch"]))
         return out, fits
     finally:
         data.unpersist()

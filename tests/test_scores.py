@@ -157,3 +157,34 @@ def test_pass_counts_rows_that_changed_cluster():
     same = next(_partial_sums_fn(["x"], now, "w", now)(iter([pdf])))
     assert same["_chg"].sum() == 0
     assert list(out.sort_values("id")["_sw"]) == [4.0, 5.0]
+
+
+@pytest.mark.parametrize("exact_limit", [10000, 60])
+def test_scores_for_labelings_equal_one_by_one(spark, exact_limit):
+    from adlens.plans.segments import fit_scores
+    rng = np.random.default_rng(5)
+    # made-up rows: blobs, exact repeats, a null key, and one labeling with a single segment
+    pts = np.vstack([rng.normal(c, 1.0, size=(40, 2)) for c in ([0, 0], [5, 1], [1, 6])])
+    rows = [(f"u{i}", float(a), float(b), i % 2, i % 3, i // 40, 0) for i, (a, b) in enumerate(pts)]
+    rows += [("r1", 0.0, 0.0, 0, 1, 0, 0), ("r2", 0.0, 0.0, 1, 1, 0, 0), (None, 2.0, 2.0, 1, 2, 1, 0)]
+    df = spark.createDataFrame(rows, "user_id string, x double, y double, a int, b int, c int, one int")
+    labels = {"a": "a", "b": "b", "c": "c", "one": "one"}
+    many = clustering.scores_for_labelings(df, ["x", "y"], labels, "user_id", exact_limit, 42)
+    for name, col in labels.items():
+        alone = fit_scores(df.select("user_id", "x", "y", col), ["x", "y"], col, "user_id", exact_limit=exact_limit)
+        for score in ("sil", "dbi", "ch"):
+            if alone[score] is None:
+                assert many[name][score] is None, (name, score)
+            else:
+                assert many[name][score] == pytest.approx(alone[score], rel=1e-9, abs=1e-12), (name, score)
+
+
+def test_exact_sample_with_text_keys(spark):
+    from adlens.operators.splits import sample_exact_rule
+    # made-up text ids
+    df = spark.createDataFrame([(f"user-{i:04d}",) for i in range(500)], "user_id string")
+    picked = df.where(sample_exact_rule(df, "user_id", 37, 42))
+    ids = sorted(r[0] for r in picked.collect())
+    assert len(ids) == 37
+    again = sorted(r[0] for r in df.repartition(7).where(sample_exact_rule(df, "user_id", 37, 42)).collect())
+    assert again == ids
