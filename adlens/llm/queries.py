@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adlens.llm import near_dedup
+from adlens.llm import mixing, near_dedup, quality_rules, url_filters
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -14,3 +15,22 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, Jaccard similarity from 0.8."""
     return near_dedup.near_duplicates(_table(spark, root, "documents"), shingle_words=4)
+
+
+def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text counts, fixed limits and the outlier verdict of every document."""
+    return quality_rules.judge_quality(_table(spark, root, "documents"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of one and a half times the corpus takes."""
+    return mixing.mix_sources(_table(spark, root, "documents")).drop("source", "times")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Site and word rules applied to the URL of every page."""
+    rules = url_filters.site_rules(spark, url_filters.SITES).unionByName(
+        url_filters.word_rules(spark, url_filters.UNWANTED))
+    judged = url_filters.filter_urls(_table(spark, root, "pages"), rules, keep=["page_id"])
+    named = F.when(F.col("rule").isin(list(url_filters.SITES)), F.col("rule"))
+    return judged.withColumn("matched_rule", F.col("rule")).withColumn("rule", named)
