@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import mixing, near_dedup, quality_rules, url_filters
+from adlens.llm import mixing, near_dedup, packing, quality_rules, url_filters
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,3 +39,21 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     judged = url_filters.filter_urls(_table(spark, root, "pages"), rules, keep=["page_id"])
     named = F.when(F.col("rule").isin(list(url_filters.SITES)), F.col("rule"))
     return judged.withColumn("matched_rule", F.col("rule")).withColumn("rule", named)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens, with a checksum of each piece's ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = packing.pack_documents(_table(spark, root, "documents"), tokenizer)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("tokens")
+            ids, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in columns), pa.array(sums, pa.int64())], names=[*columns, "ids_crc32"])
+
+    columns = [c for c in packed.columns if c != "tokens"]
+    fields = ", ".join(f"{c} {packed.schema[c].dataType.simpleString()}" for c in columns)
+    return packed.mapInArrow(digest, f"{fields}, ids_crc32 long")
