@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import mixing, near_dedup, packing, quality_rules, url_filters
+from adlens.llm import mixing, near_dedup, packing, pii, quality_rules, url_filters, warc
+from adlens.llm.scratch import Scratch
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -57,3 +58,23 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     columns = [c for c in packed.columns if c != "tokens"]
     fields = ", ".join(f"{c} {packed.schema[c].dataType.simpleString()}" for c in columns)
     return packed.mapInArrow(digest, f"{fields}, ids_crc32 long")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a digest of the plain forms and all spans."""
+    found = pii.find_personal_data(_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+    base = F.filter("spans", lambda s: s["kind"].isin(pii.BASE_KINDS))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, pii.BASE_KINDS), F.sha2(pii.span_list(base), 256).alias("base_sha256"),
+                        pii.span_list(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to WARC archives in the shared folder and list the records read back."""
+    path = f"{Scratch(spark, 'warc').root}/archives"
+    warc.write_archives(warc.plan_records(_table(spark, root, "pages")), path)
+    page = lambda name: F.regexp_extract(name, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
+    digest = F.coalesce(F.sha2("payload", 256), F.regexp_replace("payload_digest", "^sha256:", ""))
+    return warc.read_archives(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type",
+        page("refers_to").alias("refers_to"))
