@@ -54,19 +54,19 @@ def _bucket(level: int) -> Column:
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: DataFrame | None = None, total_share: float = 1.5, most: float = 2.0,
-                keep_text: bool = False) -> DataFrame:
+                whole_rows: bool = False) -> DataFrame:
     """Choose how often each document is taken (0, 1 or more times) so that sources reach their targets.
 
-    Returns the id column, source, size (words), source_size, target, taken (words taken, repeats counted)
-    and, on request, the text, for every row. Null and empty texts have size 0 and are taken as others are, without weight. A
-    null source is a source of its own. Rows with the same id and text share a hash and are taken alike.
+    Returns the id column, source, size (words), source_size, target, taken (words taken, repeats counted) and
+    times, for every row. With ``whole_rows``, returns the rows of ``docs`` instead, each as often as it is taken. Null and
+    empty texts have size 0 and are taken as others are. A null source is a source of its own. Rows with the same id and text share a hash and are taken alike.
     ``weights`` may hold source and weight; by default weights cycle through 3, 1, 2. The sum of a source
     differs from its target by at most half of the documents that share the deciding hash. The choice depends on ids
     and texts only, so reruns agree.
     """
     scratch = Scratch(docs.sparkSession, "mixing")
     hashed = F.shiftrightunsigned(F.xxhash64(id_col, text_col), 64 - HASH_BITS)
-    kept = [F.col(text_col).alias("text")] if keep_text else []
+    kept = [F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc")] if whole_rows else []
     sized = scratch.table(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), hashed.alias("hash"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *kept), "sizes")
@@ -105,10 +105,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     limit = F.col("below") + F.when(2 * F.col("budget") >= F.col("last"), 1).otherwise(0)
     chosen = _with_plan(sized, plan.withColumn("limit", limit).select(
         "source", "source_size", "target", "rounds", "limit"))
-    taken = F.col("size") * (F.col("rounds") + (F.col("hash") < F.col("limit")).cast("long"))
     times = F.col("rounds") + (F.col("hash") < F.col("limit")).cast("long")
+    if whole_rows:
+        repeated = chosen.select("doc", F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
+        return repeated.select("doc.*")
     return chosen.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target",
-                         taken.alias("taken"), times.alias("times"), *(["text"] if keep_text else []))
+                         (F.col("size") * times).alias("taken"), times.alias("times"))
 
 
 def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:

@@ -10,9 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import mixing, near_dedup, packing, pii, quality_rules, url_filters, warc
+from adlens.llm import embedding_dedup, mixing, near_dedup, packing, pii, quality_classifier, quality_rules, toxicity, url_filters, warc
+from adlens.llm.labelled import held_out
 from adlens.llm.scratch import Scratch
 
+QUALITY_CUT = 0.3  # documents below are rejected
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -78,3 +81,26 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return warc.read_archives(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type",
         page("refers_to").alias("refers_to"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document from a classifier that learns on four fifths of the labels."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    model = quality_classifier.learn_quality(docs, _table(spark, root, "labels"))
+    scored = quality_classifier.score_quality(docs, model).withColumnRenamed("quality_score", "score")
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= QUALITY_CUT).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document from a grammar whose weights come from four fifths of the labels."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.learn_toxicity(docs, _table(spark, root, "labels"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings: same label and a cosine of 0.98 or more."""
+    return embedding_dedup.near_vectors(_table(spark, root, "embeddings"))
