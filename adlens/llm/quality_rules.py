@@ -133,16 +133,17 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     scratch = Scratch(docs.sparkSession, "quality-rules")
     keys = [F.concat(F.lit("="), c) for c in (lang_col, source_col)]
     counted = docs.select(F.col(id_col).alias("id"), *[F.coalesce(k, F.lit("-")).alias(n) for k, n in zip(keys, GROUP, strict=True)],
-                          text_statistics(F.col(text_col)).alias("s"))
-    stats = scratch.table(counted.select("id", *GROUP, "s.*").withColumn(
+                          F.lit(0).alias("everyone"), text_statistics(F.col(text_col)).alias("s"))
+    stats = scratch.table(counted.select("id", *GROUP, "everyone", "s.*").withColumn(
         "base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")), "statistics")
 
     names, sound = list(_vector()), stats.where("not base_failed")
-    rows = sound.select(*GROUP, *[c.alias(n) for n, c in _vector().items()])
-    everyone = mcd(rows.withColumn("all_rows", F.lit(0)).drop(*GROUP), ["all_rows"], names, FLOORS, scratch, "all")
-    grouped = mcd(rows, GROUP, names, FLOORS, scratch, "groups")
-    large = rows.groupBy(*GROUP).agg(F.count("*").alias("n")).withColumn("all_rows", F.lit(0))
-    common = large.join(everyone.select("all_rows", *[F.col(c).alias(f"common_{c}") for c in everyone.columns if c != "all_rows"]), "all_rows", "left")
+    rows = sound.select(*GROUP, "everyone", *[c.alias(n) for n, c in _vector().items()])
+    everyone = mcd(rows.drop(*GROUP), ["everyone"], names, FLOORS, scratch, "everyone")
+    grouped = mcd(rows.drop("everyone"), GROUP, names, FLOORS, scratch, "groups")
+    sizes = rows.groupBy(*GROUP, "everyone").agg(F.count("*").alias("n"))
+    common = sizes.join(everyone.select("everyone", *[F.col(c).alias(f"common_{c}") for c in everyone.columns if c != "everyone"]),
+                        "everyone", "left")
     chosen = common.join(grouped, GROUP, "left").select(
         *GROUP, *[F.when(F.col("n") >= LEAST_ROWS, F.col(c)).otherwise(F.col(f"common_{c}")).alias(c)
                   for c in grouped.columns if c not in GROUP])
