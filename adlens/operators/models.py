@@ -35,7 +35,7 @@ EPS = 1e-15
 # Scores ------------------------------------------------------------------------------------
 
 def _auc_slice_fn():
-    """Per score-ordered slice: its lowest score, positives, negatives and the pairs its
+    """Per score-ordered batch: its lowest score, positives, negatives and the pairs its
     positives win inside the slice (ties count one half). Built per call so it ships
     to the workers by value."""
     def fn(pdf_iter):
@@ -60,7 +60,8 @@ def roc_auc(df: DataFrame, label: str | Column, score: str | Column, slices: int
               .where(F.col("_y").isNotNull() & F.col("score").isNotNull())
               .groupBy("score").agg(F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).cast("double").alias("pos"),
                                     F.sum(F.when(F.col("_y") == 1, 0).otherwise(1)).cast("double").alias("neg")))
-    parts = (counts.repartitionByRange(slices, "score")
+    # A slice may reach Python in several batches; sorted, they follow each other without overlap.
+    parts = (counts.repartitionByRange(slices, "score").sortWithinPartitions("score")
              .mapInPandas(_auc_slice_fn(), "lo double, pos double, neg double, term double").collect())
     parts = sorted(parts, key=lambda r: r["lo"])
     p_tot = sum(r["pos"] for r in parts)

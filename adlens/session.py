@@ -37,7 +37,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if path:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir()
-    if not path and sc.master.startswith("local"):
+    if not path and (sc.master == "local" or sc.master.startswith("local[")):
         # A single-machine session: its own scratch folder is shared by all its tasks.
         path = tempfile.mkdtemp(prefix="adlens-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", path)

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,13 +46,14 @@ def raw_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def _already_written(spark: SparkSession, clean_path: str, since, batch_id: int) -> DataFrame | None:
+def _written_rows(spark: SparkSession, clean_path: str) -> DataFrame | None:
+    """The clean table, or None before the first batch."""
     try:
-        written = spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
-    except Exception:
-        return None
-    return (written.where((F.col("ingest_day") >= F.lit(since.date())) & (F.col("batch_id") != F.lit(batch_id)))
-            .select("event_id"))
+        return spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def dedup_batch_writer(clean_path: str, rejects_path: str, resend_window: timedelta = timedelta(days=2)):
@@ -67,9 +69,16 @@ def dedup_batch_writer(clean_path: str, rejects_path: str, resend_window: timede
             firsts = ingest.ingest_ad_events(batch)
             earliest = batch.agg(F.min("ingested_at")).collect()[0][0]
             if earliest is not None:
-                seen = _already_written(spark, clean_path, earliest - resend_window, batch_id)
-                if seen is not None:
-                    firsts = firsts.join(seen, "event_id", "left_anti")
+                written = _written_rows(spark, clean_path)
+                if written is not None:
+                    same = F.col("batch_id") == batch_id
+                    seen = written.where(~same & (F.col("ingest_day") >= F.lit((earliest - resend_window).date())))
+                    firsts = firsts.join(seen.select("event_id"), "event_id", "left_anti")
+                    # A replay keeps the days that the batch wrote before it broke off (a day appears whole).
+                    # New files for them would reach the streams that read this table a second time.
+                    done = [r["ingest_day"] for r in written.where(same).select("ingest_day").distinct().collect()]
+                    if done:
+                        firsts = firsts.where(~F.to_date("ingested_at").isin(done))
             # A batch may span many ingest days (a backfill does). Rebalancing on the day lets
             # AQE merge small day slices and split a heavy day, so each day gets a few
             # reasonably sized files rather than one per task and day.

@@ -49,3 +49,16 @@ def test_stream_matches_batch_ingest_and_restarts_cleanly(spark, tmp_path):
 
     run()
     assert _rows(events.clean_table(spark, clean)) == want
+
+
+def test_replayed_batch_is_not_counted_again_downstream(spark, tmp_path):
+    clean, rejects, out, ck = (str(tmp_path / n) for n in ("clean", "rejects", "rates", "ck"))
+    batch = spark.createDataFrame(FILES[0] + FILES[1], schemas.INPUTS["ad_events"])
+    write = events.dedup_batch_writer(clean, rejects)
+    totals = []
+    for _ in range(2):  # the second call replays the first
+        write(batch, 0)
+        events.ad_rates_stream(spark, clean, out, ck).awaitTermination()
+        totals.append(sorted(tuple(r) for r in spark.read.parquet(out).collect()))
+    assert totals[0] == totals[1]
+    assert sum(r[1] for r in totals[0]) == 3
