@@ -5,10 +5,10 @@ into bins, each bin keeps its smallest hash, and an empty bin borrows the value
 of a bin chosen by a fixed permutation of its own (optimal densification). Groups
 of bins form bands, and documents that agree on a band share a bucket.
 
-Every bucket links its members to one hub, so candidate pairs grow with the
+Every bucket links its members to one hub, the one that shares most buckets, so candidate pairs grow with the
 memberships and not with their square. All candidates are confirmed on the full shingle sets.
-A bucket that still holds several components afterwards gets its missing pairs in a second
-pass, without those the hub distances rule out (Jaccard distance is a metric).
+Neighbours of a hub that are still in different components afterwards are compared in a second
+pass, unless their distances to the hub rule a link out (Jaccard distance is a metric).
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from adlens.llm.scratch import Scratch
 from adlens.llm.words import U64, mix, shingle_hashes, text_bytes, word_hashes, word_spans
 
 BINS = 128
+LOOSE_PER_TASK = 256  # neighbours without a link to their hub that one task compares with the others
 
 
 @lru_cache(maxsize=1)
@@ -73,7 +74,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
     Returns, per row of ``docs``, the id column, n_shingles, component_id (the smallest id
-    reachable over links) and kept (the row's id is that smallest one). Texts are compared without
+    reachable over links), row_hash (of id and text) and kept (the row's id is that smallest one). Texts are compared without
     ASCII case. Null, empty and blank texts have no shingles, link with nothing and are kept. Repeated
     rows share a component. A null id gets the component's smallest id and is kept only if there is none.
     At a similarity of 0.8 and the default bands a pair shares no bucket with a chance of 5e-8.
@@ -103,9 +104,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     members = scratch.table(signed.where("node is not null").dropDuplicates(["node"])
                             .select("node", "n_shingles", "row", F.explode("bands").alias("bucket")), "members")
-    hubs = (members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
-            .where("hub < other").select("bucket", "hub"))
-    shared = scratch.table(members.join(hubs, "bucket"), "shared")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("others")).where("others > 1")
+    crowded = scratch.table(members.join(sizes, "bucket"), "crowded")
+    # The original of a group of edited copies shares more buckets with them than they do with each other.
+    weight = crowded.groupBy("node").agg(F.sum("others").alias("weight"))
+    hubs = crowded.join(weight, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
+    shared = scratch.table(crowded.drop("others").join(hubs, "bucket"), "shared")
     stars = shared.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
 
     rows = shared.select("row", "node").distinct()
@@ -114,18 +118,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked = near.where(f"100 * common >= {percent} * total").select("a", "b")
     roots = connected_components(linked, scratch, "stars-joined")
 
-    apart = scratch.table(_missing(shared, near, roots, percent), "apart")
-    more = _similarities(apart, sets).where(f"100 * common >= {percent} * total").select("a", "b")
-    roots = connected_components(more.unionByName(roots.toDF("a", "b")), scratch)
+    late = _late_links(near, roots, sets, percent)
+    roots = connected_components(late.unionByName(roots.toDF("a", "b")), scratch)
 
-    named = signed.drop("bands", "row").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = signed.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
     result = (named.join(smallest, "root", "left")
-              .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("least", "id").alias("component_id")))
-    scratch.drop("members", "shared", "sets", "stars", "apart")
+              .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("least", "id").alias("component_id"),
+                      F.col("row").alias("row_hash")))
+    scratch.drop("members", "crowded", "shared", "sets", "stars")
     return result.withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, one for each group, even if an id is repeated."""
+    scratch = Scratch(docs.sparkSession, "kept-documents")
+    found = near_duplicates(docs, id_col, text_col, **options).where("kept")
+    kept = scratch.table(found.groupBy("row_hash").agg(F.count("*").alias("rows")), "kept")
+    same = F.xxhash64(docs[id_col], docs[text_col]) == F.col("row_hash")
+    once = docs.join(kept.where("rows = 1"), same, "left_semi")
+    return once.unionByName(docs.join(kept.where("rows > 1"), same, "left_semi").dropDuplicates([id_col, text_col]))
+
+
 def _sets(texts: DataFrame, size: int) -> DataFrame:
     """The whole shingle set of each text, by set id."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,16 +162,24 @@ def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "common", (F.col("sizes") - F.col("common")).alias("total")))
 
 
-def _missing(shared: DataFrame, near: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket that lie in different components and that their hub distances don't rule out."""
-    share = near.select(F.col("a").alias("hub"), F.col("b").alias("node"), (F.col("common") / F.col("total")).alias("s"))
-    known = (shared.select("bucket", "hub", "node", "n_shingles").where("node <> hub").join(share, ["hub", "node"])
+def _late_links(near: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between neighbours of a hub that lie in different components.
+
+    Only neighbours that the hub itself doesn't link can have such links. They are compared with the others
+    inside the join, so that nothing but links leaves it; hubs with many of them are dealt to several tasks.
+    """
+    known = (near.select(F.col("a").alias("hub"), F.col("b").alias("node"), (F.col("common") / F.col("total")).alias("s"))
              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     loose = known.where(f"100 * s < {percent}")
-    rest = known.join(loose.select("bucket").distinct(), "bucket", "left_semi")
-    one, two = loose.alias("one"), rest.alias("two")
-    apart = F.expr("one.bucket = two.bucket and one.root <> two.root")
-    close = F.expr(f"abs(one.s - two.s) <= {1 - percent / 100 + 1e-9}"
-                   f" and 100 * least(one.n_shingles, two.n_shingles) >= {percent} * greatest(one.n_shingles, two.n_shingles)")
-    return (one.join(two, apart & close)
-            .select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct())
+    parts = loose.groupBy("hub").agg((F.floor(F.count("*") / LOOSE_PER_TASK) + 1).alias("parts"))
+    one = (loose.join(parts, "hub").join(sets, "node")
+           .withColumn("part", F.pmod(F.xxhash64("node"), "parts")).alias("one"))
+    two = (known.join(parts, "hub").join(sets, "node")
+           .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("two"))
+    return one.join(two, F.expr(f"""
+        one.hub = two.hub and one.part = two.part and one.root <> two.root
+        and abs(one.s - two.s) <= {1 - percent / 100 + 1e-9}
+        and 100 * least(size(one.shingles), size(two.shingles)) >= {percent} * greatest(size(one.shingles), size(two.shingles))
+        and (100 + {percent}) * size(array_intersect(one.shingles, two.shingles))
+            >= {percent} * (size(one.shingles) + size(two.shingles))""")).select(
+        F.col("one.node").alias("a"), F.col("two.node").alias("b"))

@@ -23,7 +23,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, Jaccard similarity from 0.8."""
-    return near_dedup.near_duplicates(_table(spark, root, "documents"), shingle_words=4)
+    return near_dedup.near_duplicates(_table(spark, root, "documents"), shingle_words=4).drop("row_hash")
 
 
 def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
