@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.components import connected_components
 from adlens.llm.scratch import Scratch
-from adlens.llm.words import U64, mix, shingle_hashes, text_bytes, word_hashes, word_spans
+from adlens.llm.words import U64, mix, shingle_hashes, slices, text_bytes, word_hashes, word_spans
 
 BINS = 128
 LOOSE_PER_TASK = 256  # neighbours without a link to their hub that one task compares with the others
@@ -84,7 +84,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         F.col(text_col).alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = shingle_sets(batch.column("text"), shingle_words)
             some = [i for i, s in enumerate(sets) if len(s)]
             bins = signatures([sets[i] for i in some])
@@ -143,7 +143,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def _sets(texts: DataFrame, size: int) -> DataFrame:
     """The whole shingle set of each text, by set id."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = shingle_sets(batch.column("text"), size)
             ends = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32)
             flat = np.concatenate([*sets, np.zeros(0, U64)]).view(np.int64)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.scratch import Scratch
 from adlens.llm.tokens import BatchTokenizer
+from adlens.llm.words import slices
 
 END = 0  # id that closes a document
 PLAN_SCHEMA = "length long, low long, high long, times long, first long, step long, at long, open boolean"
@@ -88,9 +89,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part = BatchTokenizer(tokenizer_path), TaskContext.get().partitionId()
         seen = np.zeros(window + 1, np.int64)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                yield from _pieces(batch.slice(at, 2000), tokenizer, part, seen, window)
+        for batch in slices(batches, 1000):
+            yield from _pieces(batch, tokenizer, part, seen, window)
 
     pieces = scratch.table(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         cut, f"id {id_type}, start long, length long, doc_tokens long, tokens array<int>, part long, rank long"), "pieces")
