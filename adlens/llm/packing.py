@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.scratch import Scratch
-from adlens.llm.tokens import BatchTokenizer
+from adlens.llm.tokens import BatchTokenizer, batch_tokenizer
 from adlens.llm.words import slices
 
 END = 0  # id that closes a document
@@ -87,7 +87,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = BatchTokenizer(tokenizer_path), TaskContext.get().partitionId()
+        tokenizer, part = batch_tokenizer(tokenizer_path), TaskContext.get().partitionId()
         seen = np.zeros(window + 1, np.int64)
         for batch in slices(batches, 1000):
             yield from _pieces(batch, tokenizer, part, seen, window)

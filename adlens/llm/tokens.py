@@ -6,14 +6,15 @@ encoded on their own. Every distinct part is encoded once and its ids are reused
 
 from __future__ import annotations
 
-from itertools import chain
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 from adlens.llm.words import text_bytes
 
-CACHED_PARTS = 400_000  # per task; the store starts anew beyond that
+CACHED_PARTS = 500_000  # per Python worker; frequent parts come early, later ones are encoded each time
 
 # Bytes that can follow a space only as the start of a character that isn't white space.
 _WORD_BYTE = np.zeros(256, bool)
@@ -28,17 +29,20 @@ class BatchTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def _ids(self, parts: list[str]) -> list[list[int]]:
-        new = [p for p in parts if p not in self.known]
-        if len(self.known) + len(new) > CACHED_PARTS:
-            self.known, new = {}, parts
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part as 32-bit integers."""
+        found = [self.known.get(p) for p in parts]
+        new = [i for i, ids in enumerate(found) if ids is None]
         for at in range(0, len(new), 20_000):
             some = new[at:at + 20_000]
-            self.known.update(zip(some, (e.ids for e in self.tokenizer.encode_batch_fast(
-                some, add_special_tokens=False)), strict=True))
-        return [self.known[p] for p in parts]
+            coded = self.tokenizer.encode_batch_fast([parts[i] for i in some], add_special_tokens=False)
+            for i, encoding in zip(some, coded, strict=True):
+                found[i] = array("i", encoding.ids).tobytes()
+                if len(self.known) < CACHED_PARTS:
+                    self.known[parts[i]] = found[i]
+        return found
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column one after another, and each row's offsets into them."""
@@ -53,10 +57,16 @@ class BatchTokenizer:
         coded = parts.dictionary_encode()
         ids = self._ids(coded.dictionary.to_pylist())
         which = coded.indices.to_numpy()
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.int32)
         firsts = np.cumsum(sizes) - sizes
         ends = np.concatenate(([0], np.cumsum(sizes[which])))
         at = np.repeat(firsts[which] - ends[:-1], sizes[which])
         at += np.arange(ends[-1])
         return flat[at], ends[np.searchsorted(cuts, offsets)]
+
+
+@lru_cache(maxsize=1)
+def batch_tokenizer(path: str) -> BatchTokenizer:
+    """The tokenizer of a file, kept with its known parts for later tasks of the same Python worker."""
+    return BatchTokenizer(path)
