@@ -1,4 +1,4 @@
-"""Click models: exact ranking and likelihood scores, MLlib classifiers, fold-aware
+"""Click models: exact ranking and likelihood scores, classifiers, fold-aware
 feature preparation and cross-validation.
 
 Scores are distributed. ``roc_auc`` first counts positives and negatives per
@@ -7,7 +7,7 @@ counts by score; each task ranks its own slice and reports four numbers, and
 the slices are stitched together in score order on the driver, so no task
 ever holds the whole table and no pair of rows is formed.
 
-Models are MLlib estimators over an assembled vector. Everything a model
+The logistic model is MLlib's; forests and boosted trees come from ``trees``. Everything a model
 learns from data (scaling statistics, ad rates) is fitted on the rows it is
 trained on; ``prepare`` applies those statistics to any other rows.
 """
@@ -20,13 +20,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.operators import entities
+from adlens.operators import entities, trees
 from adlens.operators.features import Standardizer
 
 EPS = 1e-15
@@ -87,56 +87,38 @@ def log_loss(df: DataFrame, label: str | Column, p: str | Column) -> float | Non
 
 # Models ---------------------------------------------------------------------------------------
 
+BOOSTING = {"rounds": 600, "rate": 0.05, "feature_share": 0.8, "l2": 1.0, "seed": 0}
+
+
 @dataclass
 class ModelSpec:
-    """A named MLlib classifier configuration."""
+    """A named classifier configuration: ``logistic``, ``random_forest`` or ``boosted``."""
 
     name: str
     kind: str
     params: dict
 
-    def estimator(self, n_rows: int):
-        if self.kind == "logistic":
-            # MLlib minimises mean loss + regParam·½‖w‖²; C·Σloss + ½‖w‖² is the same
-            # problem with regParam = 1 / (C·n).
-            c = self.params.get("C", 1.0)
-            return LogisticRegression(featuresCol="_x", labelCol="_y", regParam=1.0 / (c * max(n_rows, 1)),
-                                      elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                                      maxIter=self.params.get("max_iter", 2000), tol=1e-10)
-        if self.kind == "random_forest":
-            return RandomForestClassifier(featuresCol="_x", labelCol="_y",
-                                          numTrees=self.params.get("trees", 400),
-                                          maxDepth=min(30, self.params.get("depth", 4)),
-                                          featureSubsetStrategy="sqrt", bootstrap=True,
-                                          seed=self.params.get("seed", 0))
-        if self.kind == "boosted":
-            return GBTClassifier(featuresCol="_x", labelCol="_y", lossType="logistic",
-                                 maxIter=self.params.get("rounds", 600), stepSize=self.params.get("rate", 0.05),
-                                 maxDepth=min(30, self.params.get("depth", 4)),
-                                 featureSubsetStrategy=str(self.params.get("feature_share", 0.8)),
-                                 subsamplingRate=1.0, seed=self.params.get("seed", 0),
-                                 # Trees are at most depth 6: walking a row down the tree
-                                 # each level is cheaper than a cached node-id RDD per level.
-                                 cacheNodeIds=False, checkpointInterval=10)
-        raise ValueError(f"unknown model kind {self.kind!r}")
-
 
 def shallow_models() -> list[ModelSpec]:
     """The three click models: L2 logistic regression, a 400-tree depth-4 forest and
-    600 rounds of boosting at rate 0.05 on trees of at most 15-16 leaves (depth 4)."""
+    600 rounds of boosting at rate 0.05 on trees of at most 15 leaves."""
     return [ModelSpec("logistic", "logistic", {"C": 1.0, "max_iter": 2000}),
             ModelSpec("random_forest", "random_forest", {"trees": 400, "depth": 4, "seed": 0}),
-            ModelSpec("boosted", "boosted", {"rounds": 600, "rate": 0.05, "depth": 4, "feature_share": 0.8,
-                                             "seed": 0})]
+            ModelSpec("boosted", "boosted", BOOSTING | {"leaves": 15, "depth": 8})]
 
 
 def deep_models() -> list[ModelSpec]:
-    """The ablation settings: trees of unlimited depth (capped at 30 by MLlib) and boosting
-    with trees of about 63 leaves (depth 6)."""
+    """The ablation settings: trees down to depth 30, and boosting with trees of at most 63 leaves."""
     return [ModelSpec("logistic", "logistic", {"C": 1.0, "max_iter": 2000}),
             ModelSpec("random_forest", "random_forest", {"trees": 400, "depth": 30, "seed": 0}),
-            ModelSpec("boosted", "boosted", {"rounds": 600, "rate": 0.05, "depth": 6, "feature_share": 0.8,
-                                             "seed": 0})]
+            ModelSpec("boosted", "boosted", BOOSTING | {"leaves": 63, "depth": 30})]
+
+
+def logistic_regression(params: dict, n_rows: int) -> LogisticRegression:
+    """MLlib minimises mean loss + regParam·½‖w‖²; C·Σloss + ½‖w‖² is the same problem with regParam = 1 / (C·n)."""
+    return LogisticRegression(featuresCol="_x", labelCol="_y", regParam=1.0 / (params["C"] * max(n_rows, 1)),
+                              elasticNetParam=0.0, standardization=False, fitIntercept=True,
+                              maxIter=params["max_iter"], tol=1e-10)
 
 
 # Fold-aware preparation -----------------------------------------------------------------------
@@ -163,23 +145,24 @@ class Prepared:
             return rows
         return entities.apply_ad_rates(rows.drop("avg_ctr", "avg_cvr"), rates).drop("avg_cvr")
 
+    def _columns(self, rows: DataFrame, scale: bool) -> DataFrame:
+        """event_id, _y and every feature as a double (nulls as 0 after scaling)."""
+        cols = [self.scaler.column(f, 0.0).alias(f) if scale and f in self.scaled
+                else F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in self.features]
+        return self._with_rates(rows, self.rates).select("event_id", F.col("click").cast("double").alias("_y"), *cols)
+
     def vectors(self, rows: DataFrame, scale: bool) -> DataFrame:
-        """event_id, _y and the assembled feature vector ``_x`` (nulls as 0 after scaling)."""
-        base = self._with_rates(rows, self.rates)
-        cols = []
-        for f in self.features:
-            if scale and f in self.scaled:
-                cols.append(self.scaler.column(f, 0.0).alias(f))
-            else:
-                cols.append(F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f))
-        x = base.select("event_id", F.col("click").cast("double").alias("_y"), *cols)
-        return VectorAssembler(inputCols=self.features, outputCol="_x").transform(x).select("event_id", "_y", "_x")
-
-
-# Rows per training task. MLlib's tree learners run one job per tree level (600 rounds ×
-# depth jobs for boosting) and linear models one job per iteration, so on small inputs
-# per-task overhead dominates; on large ones each task keeps about this many binned rows
-# in memory and the task count grows with the data.
+        """event_id, _y and the features as an MLlib vector ``_x``."""
+        assembler = VectorAssembler(inputCols=self.features, outputCol="_x")
+        return assembler.transform(self._columns(rows, scale)).select("event_id", "_y", "_x")
+
+    def arrays(self, rows: DataFrame) -> DataFrame:
+        """event_id, _y and the unscaled features as an array ``_v``, as the tree models take them."""
+        return self._columns(rows, False).select("event_id", "_y", F.array(*[F.col(f"`{f}`") for f in self.features]).alias("_v"))
+
+
+# Rows per training task of the logistic model. MLlib runs one job per iteration, so on small inputs per-task
+# overhead dominates; on large ones the task count grows with the data.
 TRAIN_ROWS_PER_TASK = 250_000
 
 
@@ -195,19 +178,21 @@ def training_vectors(vec: DataFrame) -> tuple[DataFrame, int]:
 def fit_model(spec: ModelSpec, rows: DataFrame, features: list[str], flags: list[str]):
     """Fit statistics and the model on ``rows``; returns (prepared, model)."""
     prep = Prepared.fit(rows, features, flags)
-    vec = prep.vectors(rows, scale=spec.kind == "logistic")
+    if spec.kind != "logistic":
+        return prep, trees.fit_trees(prep.arrays(rows), spec.kind, spec.params)
+    vec = prep.vectors(rows, scale=True)
     train, n = training_vectors(vec)
-    model = spec.estimator(n).fit(train)
+    model = logistic_regression(spec.params, n).fit(train)
     vec.unpersist()
     return prep, model
 
 
 def predict(spec: ModelSpec, prep: Prepared, model, rows: DataFrame) -> DataFrame:
     """event_id, click and p = predicted click probability."""
-    vec = prep.vectors(rows, scale=spec.kind == "logistic")
-    out = model.transform(vec)
-    return out.select("event_id", F.col("_y").cast("int").alias("click"),
-                      vector_to_array("probability")[1].alias("p"))
+    if spec.kind != "logistic":
+        return trees.score_trees(model, prep.arrays(rows))
+    return model.transform(prep.vectors(rows, scale=True)).select(
+        "event_id", F.col("_y").cast("int").alias("click"), vector_to_array("probability")[1].alias("p"))
 
 
 def _fold_scores(spec: ModelSpec, rows: DataFrame, fold: str, f: int, features: list[str],

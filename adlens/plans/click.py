@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import entities, features, models, splits
+from adlens.operators import attributions, entities, features, models, splits
+from adlens.operators.trees import TreeModel
 from adlens.plans.context import CATEGORICAL_COLUMNS, Pipeline
 from adlens.plans.jobs import _out, now_stamp, write_table
 from adlens.session import cut_lineage
@@ -221,35 +222,34 @@ def inner_parts(train: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     return train.where(~inner.inside()), train.where(inner.inside())
 
 
-def boosted_attributions(spark: SparkSession, train: DataFrame, names: list[str], flags: list[str],
-                         out: str) -> tuple[DataFrame, float]:
-    """Refit the boosted model on the fit part; Shapley values of every validation row."""
-    from adlens.operators.attributions import attributions
+def boosted_for_validation(train: DataFrame, names: list[str], flags: list[str]) -> tuple[TreeModel, DataFrame]:
+    """The boosted model refitted on the fit part, and every validation row as it takes them."""
     fit, val = inner_parts(train)
-    spec = models.shallow_models()[2]
-    prep, model = models.fit_model(spec, fit, names, flags)
-    return attributions(spark, model, prep.vectors(val, scale=False), names, f"{out}/models")
+    prep, model = models.fit_model(models.shallow_models()[2], fit, names, flags)
+    return model, prep.arrays(val)
 
 
-def feature_attributions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def feature_attributions(spark: SparkSession, root: str) -> DataFrame:
     """Path-dependent tree Shapley value of every feature on every validation row (log-odds)."""
-    p = Pipeline(spark, root)
-    train, _, names, flags = _parts(p)
-    attr, _ = boosted_attributions(spark, train, names, flags, _out(spark, out))
-    return attr
+    train, _, names, flags = _parts(Pipeline(spark, root))
+    return attributions.attributions(*boosted_for_validation(train, names, flags), names)
+
+
+def explained_validation_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per validation row: its log-odds, the expected log-odds and a map of Shapley values."""
+    train, _, names, flags = _parts(Pipeline(spark, root))
+    return attributions.explained_rows(*boosted_for_validation(train, names, flags), names)
 
 
 def attribution_summary(spark: SparkSession, root: str) -> DataFrame:
     """The 20 features with the largest mean absolute attribution."""
-    from adlens.operators.attributions import summary
-    return summary(feature_attributions(spark, root))
+    return attributions.summary(feature_attributions(spark, root))
 
 
 def explain_click_model(spark: SparkSession, root: str, seed: int = 0, restarts: int = 10,
                         run_ts: str | None = None, out: str | None = None) -> DataFrame:
     """Cross-validated score of the boosted model on the segmented feature set, then
     per-row attributions on the validation part and their top-20 summary."""
-    from adlens.operators.attributions import summary
     p = Pipeline(spark, root, seed=seed)
     o = _out(spark, out)
     stamp = run_ts or now_stamp()
@@ -257,9 +257,9 @@ def explain_click_model(spark: SparkSession, root: str, seed: int = 0, restarts:
     train = cut_lineage(rows).where(F.col("split") == "train")
     cv = cross_validated(spark, p, train, names, flags, [models.shallow_models()[2]], o, "explain_click_model", stamp)
     snapshot_sink(cv.coalesce(1), o, "boosted_cv_score", stamp, "csv")
-    attr, base = boosted_attributions(spark, train, names, flags, o)
+    attr = attributions.attributions(*boosted_for_validation(train, names, flags), names)
     snapshot_sink(attr, o, "feature_attributions", stamp)
     written = spark.read.parquet(f"{o}/feature_attributions").where(F.col("run_ts") == stamp).drop("run_ts")
-    top = summary(written)
+    top = attributions.summary(written)
     snapshot_sink(top.coalesce(1), o, "attribution_summary", stamp, "csv")
     return top
