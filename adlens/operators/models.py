@@ -222,7 +222,8 @@ def cross_validate(rows: DataFrame, fold: str, features: list[str], flags: list[
     stays busy while one fit waits on its next iteration. Timings are wall
     seconds under that concurrency. Returns (summary rows, per-fold rows).
     """
-    tasks = [(spec, f) for spec in specs for f in range(k)]
+    # A boosted fit is one long task, so those start first and the others fill the remaining slots.
+    tasks = [(spec, f) for spec in sorted(specs, key=lambda s: s.kind != "boosted") for f in range(k)]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
         per_fold = list(pool.map(lambda t: _fold_scores(t[0], rows, fold, t[1], features, flags), tasks))
     summary = []
