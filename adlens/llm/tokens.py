@@ -1,11 +1,13 @@
 """Token ids of whole Arrow text columns from a byte-level BPE tokenizer file.
 
 Such a tokenizer splits a text before each single space that precedes a word, so the parts can be
-encoded on their own. Every distinct part is encoded once and its ids are reused.
+encoded on their own. Every distinct part is encoded once and its ids are reused. New parts are encoded
+many at a time as one text; the bytes that each id stands for tell where a part's ids end.
 """
 
 from __future__ import annotations
 
+import os
 from array import array
 from functools import lru_cache
 
@@ -15,6 +17,7 @@ import pyarrow as pa
 from adlens.llm.words import text_bytes
 
 CACHED_PARTS = 500_000  # per Python worker; frequent parts come early, later ones are encoded each time
+JOINED_PARTS = 100  # encoded as one text
 
 # Bytes that can follow a space only as the start of a character that isn't white space.
 _WORD_BYTE = np.zeros(256, bool)
@@ -27,9 +30,31 @@ class BatchTokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already keep every core busy
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        # A byte-level token is spelled with one character for each of its bytes.
+        self.widths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.widths[number] = len(token)
+
+    def _encode(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part, from texts of many parts. Only a part that opens with a space and a word may follow another."""
+        texts = []
+        for part in parts:
+            if texts and len(texts[-1]) < JOINED_PARTS and part[0] == " " and part[1:] and not part[1].isspace():
+                texts[-1].append(part)
+            else:
+                texts.append([part])
+        ids = array("i")
+        for encoding in self.tokenizer.encode_batch_fast(["".join(t) for t in texts], add_special_tokens=False):
+            ids.extend(encoding.ids)
+        reached = self.widths[np.frombuffer(ids, np.int32)].cumsum()
+        wanted = np.fromiter((len(p.encode()) for p in parts), np.int64, len(parts)).cumsum()
+        ends = ((np.searchsorted(reached, wanted) + 1) * ids.itemsize).tolist()
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *ends], ends)]
 
     def _ids(self, parts: list[str]) -> list[bytes]:
         """The ids of each part as 32-bit integers."""
@@ -37,9 +62,8 @@ class BatchTokenizer:
         new = [i for i, ids in enumerate(found) if ids is None]
         for at in range(0, len(new), 20_000):
             some = new[at:at + 20_000]
-            coded = self.tokenizer.encode_batch_fast([parts[i] for i in some], add_special_tokens=False)
-            for i, encoding in zip(some, coded, strict=True):
-                found[i] = array("i", encoding.ids).tobytes()
+            for i, ids in zip(some, self._encode([parts[i] for i in some]), strict=True):
+                found[i] = ids
                 if len(self.known) < CACHED_PARTS:
                     self.known[parts[i]] = found[i]
         return found
