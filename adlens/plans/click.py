@@ -120,7 +120,7 @@ def cross_validate_click(spark: SparkSession, root: str, run_ts: str | None = No
     """Five-fold cross-validation of the three click models on the unscaled feature table."""
     p = Pipeline(spark, root)
     train, _, names, flags = _parts(p)
-    return cross_validated(spark, p, train, names, flags, models.shallow_models(), _out(spark, out),
+    return cross_validated(spark, p, train, names, flags, models.shallow_models(), _out(spark, out, root),
                            "cross_validate_click", run_ts or now_stamp())
 
 
@@ -158,9 +158,11 @@ def full_feature_rows(p: Pipeline, base: DataFrame) -> tuple[DataFrame, list[str
 
 def click_model_run(spark: SparkSession, root: str, seed: int = 0, restarts: int = 10, run_ts: str | None = None,
                     out: str | None = None, base: DataFrame | None = None) -> DataFrame:
-    """Cross-validated leaderboard on every feature with both segment ids."""
-    p = Pipeline(spark, root, seed=seed)
-    o = _out(spark, out)
+    """Cross-validated leaderboard on every feature with both segment ids.
+
+    ``base`` holds the rows with segment ids of an earlier stage; without it they are built from the raw tables."""
+    p = Pipeline(spark, root, seed=seed, prepared=base)
+    o = _out(spark, out, root)
     stamp = run_ts or now_stamp()
     seg = base if base is not None else segmented_rows(p, seed, restarts)
     rows, names, flags = full_feature_rows(p, seg)
@@ -181,7 +183,7 @@ def click_model_segments_only(spark: SparkSession, root: str, seed: int = 0, res
     seg = segmented_rows(p, seed, restarts)
     train = seg.where(F.col("split") == "train").select("event_id", "click", "ad_id", "imp", "purchase",
                                                         *SEGMENT_FEATURES)
-    cv = cross_validated(spark, p, train, SEGMENT_FEATURES, [], models.deep_models(), _out(spark, out),
+    cv = cross_validated(spark, p, train, SEGMENT_FEATURES, [], models.deep_models(), _out(spark, out, root),
                          "click_model_segments_only", now_stamp())
     return models.leaderboard(cv)
 
@@ -190,7 +192,7 @@ def click_model_no_segments(spark: SparkSession, root: str, out: str | None = No
     """Ablation: every feature but the segment ids (scaled age and ad click rate), deep trees."""
     p = Pipeline(spark, root)
     train, _, names, flags = _parts(p)
-    cv = cross_validated(spark, p, train, names, flags, models.deep_models(), _out(spark, out),
+    cv = cross_validated(spark, p, train, names, flags, models.deep_models(), _out(spark, out, root),
                          "click_model_no_segments", now_stamp())
     return models.leaderboard(cv)
 
@@ -198,7 +200,7 @@ def click_model_no_segments(spark: SparkSession, root: str, out: str | None = No
 def score_test_events(spark: SparkSession, root: str, run_ts: str | None = None, out: str | None = None) -> DataFrame:
     """The best no-segment model refitted on the whole train part, scoring every test row."""
     p = Pipeline(spark, root)
-    o = _out(spark, out)
+    o = _out(spark, out, root)
     stamp = run_ts or now_stamp()
     train, test, names, flags = _parts(p)
     cv = cross_validated(spark, p, train, names, flags, models.deep_models(), o, "score_test_events", stamp)
@@ -251,7 +253,7 @@ def explain_click_model(spark: SparkSession, root: str, seed: int = 0, restarts:
     """Cross-validated score of the boosted model on the segmented feature set, then
     per-row attributions on the validation part and their top-20 summary."""
     p = Pipeline(spark, root, seed=seed)
-    o = _out(spark, out)
+    o = _out(spark, out, root)
     stamp = run_ts or now_stamp()
     rows, names, flags = full_feature_rows(p, segmented_rows(p, seed, restarts))
     train = cut_lineage(rows).where(F.col("split") == "train")

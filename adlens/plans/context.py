@@ -23,13 +23,18 @@ AD_CATEGORICAL_COLUMNS = ["ad_platform", "ad_type", "target_gender", "target_age
 
 
 class Pipeline:
-    """Lazily built stages over the four raw tables under ``root``."""
+    """Lazily built stages over the four raw tables under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, seed: int = 0, test_share: float = 0.2):
+    ``prepared`` takes the place of the enriched, split rows when an earlier stage has written them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, seed: int = 0, test_share: float = 0.2,
+                 prepared: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.seed = seed
         self.test_share = test_share
+        self.prepared = prepared
 
     # Raw inputs -----------------------------------------------------------
     @cached_property
@@ -85,6 +90,8 @@ class Pipeline:
     @cached_property
     def enriched_split(self) -> DataFrame:
         """Enriched rows with time features and split, checkpointed (the base of every model)."""
+        if self.prepared is not None:
+            return self.prepared
         e = self.with_time_features(self.enriched)
         return cut_lineage(e.withColumn("split", self.split_col()))
 

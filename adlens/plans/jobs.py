@@ -7,6 +7,7 @@ was written.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,10 @@ def now_stamp() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%d_%H%M")
 
 
-def _out(spark: SparkSession, out: str | None) -> str:
-    return out or workspace(spark, "out")
+def _out(spark: SparkSession, out: str | None, root: str) -> str:
+    """The folder for a job's outputs: ``out``, or one of its own for every dataset."""
+    dataset = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return out or workspace(spark, "out", dataset)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
@@ -43,7 +46,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 def ingest_ad_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate and deduplicate the raw log; write the clean table and the quarantine."""
     p = Pipeline(spark, root)
-    o = _out(spark, out)
+    o = _out(spark, out, root)
     write_table(ingest.ad_event_rejects(p.raw_events), f"{o}/ad_event_rejects")
     return write_table(ingest.ingest_ad_events(p.raw_events), f"{o}/clean_events")
 
@@ -51,13 +54,13 @@ def ingest_ad_events(spark: SparkSession, root: str, out: str | None = None) ->
 def ad_event_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The quarantine of invalid raw rows, with the reason."""
     p = Pipeline(spark, root)
-    return write_table(ingest.ad_event_rejects(p.raw_events), f"{_out(spark, out)}/ad_event_rejects")
+    return write_table(ingest.ad_event_rejects(p.raw_events), f"{_out(spark, out, root)}/ad_event_rejects")
 
 
 def users_latest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The upserted user dimension: newest registration per user id."""
     p = Pipeline(spark, root)
-    o = _out(spark, out)
+    o = _out(spark, out, root)
     versions = write_table(ingest.user_versions(p.users), f"{o}/user_versions")
     return write_table(ingest.latest_per_user(versions), f"{o}/users_latest")
 
@@ -212,7 +215,7 @@ def entity_attributes_first(spark: SparkSession, root: str) -> DataFrame:
 
 def user_behaviour_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     p = Pipeline(spark, root)
-    return write_table(p.behaviour_features, f"{_out(spark, out)}/user_behaviour_features")
+    return write_table(p.behaviour_features, f"{_out(spark, out, root)}/user_behaviour_features")
 
 
 def scaled_user_counts(p: Pipeline) -> tuple[features.Standardizer, DataFrame]:
@@ -280,7 +283,7 @@ def segment_means(spark: SparkSession, root: str) -> DataFrame:
 def segment_profile_report(spark: SparkSession, root: str, run_ts: str | None = None, out: str | None = None) -> DataFrame:
     p = Pipeline(spark, root)
     rep = reports.segment_profile_report(users_with_gender_segment(p), "segment")
-    snapshot_sink(rep.coalesce(1), _out(spark, out), "segment_profile_report", run_ts or now_stamp(), "csv")
+    snapshot_sink(rep.coalesce(1), _out(spark, out, root), "segment_profile_report", run_ts or now_stamp(), "csv")
     return rep
 
 

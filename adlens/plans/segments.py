@@ -105,7 +105,7 @@ def kmeans_segments(spark: SparkSession, root: str, k: int = 3, seed: int = 0, r
     features; writes the centroid table (cluster_id, features, size)."""
     p = Pipeline(spark, root, seed=seed)
     res, feats = fit_user_segments(p, k, seed, restarts)
-    write_table(res.centers_frame(spark), f"{_out(spark, out)}/kmeans_centroids")
+    write_table(res.centers_frame(spark), f"{_out(spark, out, root)}/kmeans_centroids")
     return feats.select("user_id", *res.assign("cluster_id"))
 
 
@@ -116,7 +116,7 @@ def k_sweep(spark: SparkSession, root: str, seed: int = 0, restarts: int = 10, r
     p = Pipeline(spark, root, seed=seed)
     rows = sweep(scaled_user_features(p), USER_FEATURES, "user_id", seed=seed, restarts=restarts)
     df = _sweep_frame(spark, rows)
-    snapshot_sink(df.coalesce(1), _out(spark, out), "user_k_sweep", run_ts or now_stamp(), "csv")
+    snapshot_sink(df.coalesce(1), _out(spark, out, root), "user_k_sweep", run_ts or now_stamp(), "csv")
     return df
 
 
@@ -150,7 +150,7 @@ def user_segment_run(spark: SparkSession, root: str, k: int = 3, seed: int = 0,
                      table: str = "user_segments", run_ts: str | None = None, out: str | None = None) -> DataFrame:
     """Chronological split, behaviour features, sweep over k, final fit and publication."""
     p = Pipeline(spark, root, seed=seed)
-    o = _out(spark, out)
+    o = _out(spark, out, root)
     stamp = run_ts or now_stamp()
     snapshot_sink(p.behaviour_features, o, "user_behaviour_features", stamp)
     feats = scaled_user_features(p).persist()
@@ -254,7 +254,7 @@ def _event_scores(assigned: DataFrame, cols: list[str], seg: str) -> dict:
 def segment_events_by_user(spark: SparkSession, root: str, k: int = 6, seed: int = 0, restarts: int = 10,
                            out: str | None = None) -> DataFrame:
     p = Pipeline(spark, root, seed=seed)
-    o = _out(spark, out)
+    o = _out(spark, out, root)
     seg = EventUserSegments(p.train, k, seed, restarts)
     rows = p.train.where(F.col("user_age").isNotNull())
     feats = cut_lineage(seg.features(rows).select("event_id", "user_id", *seg.COLS, *seg.result.assign("user_segment")))
@@ -271,7 +271,7 @@ def rated_train(p: Pipeline) -> DataFrame:
 def segment_events_by_ad(spark: SparkSession, root: str, k: int = 5, seed: int = 0, restarts: int = 10,
                          out: str | None = None) -> DataFrame:
     p = Pipeline(spark, root, seed=seed)
-    o = _out(spark, out)
+    o = _out(spark, out, root)
     train = rated_train(p).where(F.col("ad_id").isNotNull())
     seg = EventAdSegments(p, train, k, seed, restarts)
     feats = cut_lineage(seg.features(train).select("event_id", "ad_id", *seg.cols, *seg.result.assign("ad_segment")))
@@ -282,12 +282,14 @@ def segment_events_by_ad(spark: SparkSession, root: str, k: int = 5, seed: int =
 
 
 def event_segment_run(spark: SparkSession, root: str, seed: int = 0, restarts: int = 10,
-                      run_ts: str | None = None, out: str | None = None) -> DataFrame:
+                      run_ts: str | None = None, out: str | None = None, prepared: DataFrame | None = None) -> DataFrame:
     """Event-grain user and ad segments fitted on train, carried to every enriched row of
-    both parts, written as snapshots; returns the train-part segment matrix."""
+    both parts, written as snapshots; returns the train-part segment matrix.
+
+    ``prepared`` holds the enriched, split rows of an earlier stage; without it they are built from the raw tables."""
     from adlens.operators import entities
-    p = Pipeline(spark, root, seed=seed)
-    o = _out(spark, out)
+    p = Pipeline(spark, root, seed=seed, prepared=prepared)
+    o = _out(spark, out, root)
     stamp = run_ts or now_stamp()
     users = EventUserSegments(p.train, 6, seed, restarts)
     ads = EventAdSegments(p, rated_train(p).where(F.col("ad_id").isNotNull()), 5, seed, restarts)
@@ -305,10 +307,12 @@ def event_segment_run(spark: SparkSession, root: str, seed: int = 0, restarts: i
         snapshot_sink(piv.coalesce(1), o, f"segment_matrix_{metric}", stamp, "csv")
     u = cut_lineage(users.features(train_rows.where(F.col("user_segment").isNotNull()))
                     .select("event_id", *users.COLS, "user_segment"))
-    _write_scores(spark, _event_scores(u, users.COLS, "user_segment"), f"{o}/event_user_segment_scores")
+    user_scores = _event_scores(u, users.COLS, "user_segment")
     a = cut_lineage(ads.features(train_rows.where(F.col("ad_segment").isNotNull()))
                     .select("event_id", *ads.cols, "ad_segment"))
-    _write_scores(spark, _event_scores(a, ads.cols, "ad_segment"), f"{o}/event_ad_segment_scores")
+    scores = [("user", *user_scores.values()), ("ad", *_event_scores(a, ads.cols, "ad_segment").values())]
+    snapshot_sink(spark.createDataFrame(scores, "segmentation string, sil double, dbi double, ch double").coalesce(1),
+                  o, "segment_fit_scores", stamp, "csv")
     return matrix.select(F.col("user_segment").cast("int"), F.col("ad_segment").cast("int"), *matrix.columns[2:])
 
 
@@ -361,7 +365,7 @@ def segment_users(spark: SparkSession, root: str, k: int = 3, seed: int = 0, res
     f, cols = user_rollup_features(p)
     a = _fit_assign(f, cols, "user_id", k, seed, restarts).persist()
     prof = p.user_rollup.join(a.select("user_id", F.col("cluster_id").cast("string").alias("segment")), "user_id")
-    snapshot_sink(reports.segment_profile_report(prof, "segment").coalesce(1), _out(spark, out),
+    snapshot_sink(reports.segment_profile_report(prof, "segment").coalesce(1), _out(spark, out, root),
                   "user_segment_profile", run_ts or now_stamp(), "csv")
     return a.select("user_id", "cluster_id")
 
@@ -379,7 +383,7 @@ def entity_segment_run(spark: SparkSession, root: str, seed: int = 0, restarts:
     """Sweeps and fits of user-rollup (k = 3) and ad-rollup (k = 5) segments on the train
     part, carried onto every train row; writes sweeps, profiles, the user list and rows."""
     p = Pipeline(spark, root, seed=seed)
-    o = _out(spark, out)
+    o = _out(spark, out, root)
     stamp = run_ts or now_stamp()
     uf, ucols = user_rollup_features(p)
     uf = uf.persist()
