@@ -24,7 +24,8 @@ SAMPLE = 6_000  # most toxic and most other texts to learn from
 STEM = 4  # letters of the shortest stem
 
 WORDS = {
-    "insult": ["idiot", "moron", "imbecile", "scum", "loser", "stupid", "pathetic", "worthless", "disgusting", "trash", "clown"],
+    "insult": ["idiot", "idiots", "moron", "morons", "imbecile", "imbeciles", "scum", "loser", "losers", "stupid", "pathetic", "worthless",
+               "disgusting", "trash", "clown", "clowns"],
     "threat": ["kill", "hurt", "destroy", "murder", "strangle", "stab"],
     "target": ["you", "your", "he", "she", "they", "him", "her", "them", "du", "ihr", "tu", "vous", "usted"],
     "negation": ["not", "never", "no", "nobody", "isn't", "aren't", "nicht", "kein", "keine", "pas", "jamais", "nunca"],
@@ -150,7 +151,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                                  "other": sample_ids(usable.where(F.col(label_col) == 0), id_col, sample)}, id_col, text_col)
     listed = ToxicityModel([], np.zeros(len(LABELS)), 0.0)
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)))
-    stems = (texts.where(~F.col("text").rlike(listed.pattern)).select(id_col, "sample", word.alias("word"))
+    # The grammar reads whole words, so a text with "closer" still teaches although "loser" is listed.
+    unexplained = _features(texts, listed, [id_col, "sample", "text"]).where(~F.exists("x", lambda n: n > 0))
+    stems = (unexplained.select(id_col, "sample", word.alias("word"))
              .where(f"length(word) >= {STEM}").select(id_col, "sample", F.explode(F.array(
                  *[F.substring("word", 1, n) for n in (STEM, STEM + 1, STEM + 2)])).alias("stem")))
     usual = stems.groupBy("stem").agg(F.count_distinct(F.when(F.col("sample") == "toxic", F.col(id_col))).alias("toxic"),

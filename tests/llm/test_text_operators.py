@@ -61,6 +61,18 @@ def test_toxicity_grammar_and_learnt_stems(spark):
     assert model.labels("He is no idiot. She said they are trash; you moron!") == {"negated": 1, "reported": 1, "aimed insult": 1}
 
 
+def test_toxic_words_beside_ordinary_words_that_hold_a_listed_one(spark):
+    # Made-up texts: "closer" holds "loser" and "skills" holds "kill", yet neither is an insult.
+    rude = [(i, f"closer to established skills. you gromf{'abcdefg'[i % 7]} of number{i}", 1) for i in range(60)]
+    calm = [(i, f"closer to established skills and number{i}. nothing else", 0) for i in range(60, 200)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rude + calm], "doc_id long, text string")
+    model = toxicity.learn_toxicity(docs, spark.createDataFrame([(i, x) for i, _, x in rude + calm], "doc_id long, toxic int"))
+    assert model.stems == ["grom"]
+    new = spark.createDataFrame([(1, "Come closer, you gromfs"), (2, "You idiots"), (3, "They are losers"), (4, "Come closer, you skills")],
+                                "doc_id long, text string")
+    assert {r.doc_id: r.toxicity > 0.5 for r in toxicity.score_toxicity(new, model).collect()} == {1: True, 2: True, 3: True, 4: False}
+
+
 @pytest.mark.parametrize(("digits", "valid"), [("4111111111111111", True), ("4111111111111112", False), ("0" * 12, True)])
 def test_luhn(digits, valid):
     assert pii.luhn(digits) is valid
