@@ -25,6 +25,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
+IBAN_LEAST = 15  # characters of the shortest IBAN
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{2,5}\)?[ /-][0-9][0-9 -]{4,10}[0-9](?![0-9])")
 SECRET = re.compile(r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{16,}+")
 
@@ -61,6 +67,26 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", end)
 
 
+def _accounts(text: str) -> list[tuple[int, int]]:
+    """IBAN spans. A spaced match can run on into numbers or capitals that follow, so it is also tried without its last groups.
+
+    Any run passes the checksum by chance once in 97 times, so among overlapping ones those of their country's length go first.
+    """
+    valid, at = [], 0
+    while match := IBAN.search(text, at):
+        start, groups = match.start(), match[0].split(" ")
+        for n in range(len(groups), 0, -1):
+            account = "".join(groups[:n])
+            if (n == len(groups) or len(account) >= IBAN_LEAST) and mod97(account):
+                valid.append((len(account) != IBAN_LENGTHS.get(account[:2]), start, -n, start + len(account) + n - 1))
+        at = start + 4
+    spans = []
+    for _, a, _, b in sorted(valid):
+        if all(b <= x or y <= a for x, y in spans):
+            spans.append((a, b))
+    return spans
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) of all personal data of a text, ordered by start, then kind; offsets in code points."""
     if not text:
@@ -74,8 +100,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
                 found.append(("card", *m.span()))
     if "+" in text:
         found += [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= sum(c.isdigit() for c in m[0]) <= 15]
-    taken = sorted((a, b) for _, a, b in found)
-    more = [("iban", *m.span()) for m in IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+    taken = list(found)
+    more = [("iban", a, b) for a, b in _accounts(text)]
     more += [("local_phone", *m.span()) for m in LOCAL_PHONE.finditer(text)]
     more += [("secret", *m.span()) for m in SECRET.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
     scored = [(k, a, b, BASE_SCORE[k]) for k, a, b in found]
@@ -83,9 +109,10 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
         score = BASE_SCORE[kind]
         if kind in CONTEXT and CONTEXT[kind].search(text, max(0, a - CONTEXT_CHARS), a):
             score += CONTEXT_SCORE
-        if score >= THRESHOLD and not any(x < b and a < y for x, y in taken):
+        # Digits of an account number, with a number after it, can pass as a card; the account number is still reported.
+        if score >= THRESHOLD and not any(x < b and a < y and (kind, k) != ("iban", "card") for k, x, y in taken):
             scored.append((kind, a, b, round(score, 2)))
-            taken.append((a, b))
+            taken.append((kind, a, b))
     return sorted(scored, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -20,6 +20,14 @@ def test_personal_data_spans():
     assert [m.span() for m in re.finditer(plain, TEXT)] == [(a, b) for k, a, b, _ in pii.find_spans(TEXT) if k == "email"]
 
 
+# Invented account numbers that pass the checksum.
+@pytest.mark.parametrize("account", ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "DE89 3704 0044 0532 0130 00"])
+@pytest.mark.parametrize("after", ["", " please", " I paid", " 25 euros", " 2500 EUR FROM", " PAID THEN BE68 5390 0754 7034", " AB12 CDEF"])
+def test_account_number_before_numbers_and_capitals(account, after):
+    found = [(a, b) for kind, a, b, _ in pii.find_spans(f"SEND ID12 {account}{after}") if kind == "iban"]
+    assert found[0] == (10, 10 + len(account)) and len(found) == 1 + after.count("BE68")
+
+
 def test_personal_data_in_long_and_missing_texts(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "a" * 500_000 + "@", "x"), (4, "1" * 500_000, "x"), (5, "é a@b.cd", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
