@@ -33,8 +33,8 @@ def site_rules(spark: SparkSession, sites: dict[str, str]) -> DataFrame:
 
 
 def word_rules(spark: SparkSession, words: list[str]) -> DataFrame:
-    """Rules that block a URL holding one of the words as a whole token."""
-    rows = [(w, "block", f"(^|[^a-z0-9]){w}([^a-z0-9]|$)", [w], 1) for w in words]
+    """Rules that block a URL holding one of the words as a whole token, in capitals or not."""
+    rows = [(w, "block", f"(?i)(^|[^a-z0-9]){w}([^a-z0-9]|$)", [w], 1) for w in words]
     return spark.createDataFrame(rows, RULE_SCHEMA)
 
 

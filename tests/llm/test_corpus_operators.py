@@ -98,3 +98,10 @@ def test_url_rules(spark):
     found = url_filters.filter_urls(pages, rules).collect()
     assert len(found) == 2 * len(urls) and {r.url: r.rule for r in found} == urls
     assert {r.host for r in found if r.rule == "example.net/en/"} == {"x.example.net"}
+
+
+def test_word_rules_hold_in_capitals_and_site_rules_do_not(spark):
+    urls = {"http://a.xyz/Ads/1": "ads", "http://a.xyz/x/CASINO": "casino", "http://a.xyz/Loads/1": None, "http://example.com/DE/": None}
+    rules = url_filters.site_rules(spark, url_filters.SITES).unionByName(url_filters.word_rules(spark, url_filters.UNWANTED))
+    found = url_filters.filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert {r.url: r.rule for r in found} == urls
