@@ -293,76 +293,59 @@ def kmeans_fit(df: DataFrame, cols: list[str], k: int, seed: int = 0, restarts:
 
 # Scores -----------------------------------------------------------------------------
 
-def _silhouette_sums_fn(cols: list[str], seg: str, key: str, ref_x: np.ndarray, ref_seg: np.ndarray, k: int,
-                        block: int = 512):
-    onehot = np.zeros((len(ref_seg), k))
-    onehot[np.arange(len(ref_seg)), ref_seg] = 1.0
-
-    def fn(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[cols].to_numpy(dtype=float)
-            sums = np.empty((len(x), k))
-            for s in range(0, len(x), block):
-                xb = x[s:s + block]
-                d2 = (np.sum(xb * xb, axis=1)[:, None] + np.sum(ref_x * ref_x, axis=1)[None, :]
-                      - 2.0 * xb @ ref_x.T)
-                sums[s:s + block] = np.sqrt(np.maximum(d2, 0.0)) @ onehot
-            out = pd.DataFrame({key: pdf[key].astype(str), "_seg": pdf[seg].astype("int64")})
-            for j in range(k):
-                out[f"_s{j}"] = sums[:, j]
-            yield out
+def _block_sums_fn(cols: list[str], seg: str, k: int, step: int = 512):
+    """Distance sums of one block's points to each segment of another block."""
+    def fn(points: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        x, ref_x = points[cols].to_numpy(dtype=float), others[cols].to_numpy(dtype=float)
+        weights = np.zeros((len(others), k))
+        weights[np.arange(len(others)), others[seg].to_numpy(dtype="int64")] = others["_n"]
+        sums = np.zeros((len(x), k))
+        for s in range(0, len(x), step):
+            xb = x[s:s + step]
+            d2 = (np.sum(xb * xb, axis=1)[:, None] + np.sum(ref_x * ref_x, axis=1)[None, :]
+                  - 2.0 * xb @ ref_x.T)
+            sums[s:s + step] = np.sqrt(np.maximum(d2, 0.0)) @ weights
+        out = points[[seg, *cols, "_n"]].reset_index(drop=True)
+        return out.join(pd.DataFrame(sums, columns=[f"_s{j}" for j in range(k)]))
     return fn
 
 
 def silhouette(df: DataFrame, cols: list[str], seg: str, key: str, reference_limit: int = 20000) -> float | None:
     """Exact mean silhouette with plain Euclidean distance.
 
-    The distance sums of every row to every segment are computed in numpy
-    blocks inside the tasks against a broadcast chunk of at most
-    ``reference_limit`` reference rows, and reduced at once: no pair is stored
-    or shuffled. Larger tables are covered chunk by chunk (cost grows with
-    n², as the exact score must); use ``silhouette_sampled`` for big tables.
+    Equal rows of a segment have equal scores, so they count as one weighted point. Points are dealt to hashed blocks of
+    about ``reference_limit`` at most; a task sums the distances of each pair of blocks in numpy, and the sums are added up
+    by point. Only segment sizes reach the driver. The cost grows with n², as the exact score must; use
+    ``silhouette_sampled`` for big tables.
     """
-    spark = df.sparkSession
-    rows = df.select(F.col(key).cast("string").alias(key), F.col(seg).cast("long").alias(seg),
-                     *[F.col(c).cast("double").alias(c) for c in cols]).dropna()
-    segs = sorted(r[0] for r in rows.select(seg).distinct().collect())
-    if len(segs) < 2:
-        return None
-    idx = {s: i for i, s in enumerate(segs)}
-    k = len(segs)
-    rows = rows.select(key, F.expr("CASE " + " ".join(f"WHEN {_q(seg)} = {s} THEN {i}" for s, i in idx.items())
-                                   + " END").alias(seg), *cols).persist()
+    rows = df.select(F.col(key), F.col(seg).cast("long").alias(seg), *[F.col(c).cast("double").alias(c) for c in cols]).dropna()
+    points = rows.groupBy(seg, *cols).agg(F.count("*").alias("_n")).persist()
     try:
-        counts = {r[0]: r[1] for r in rows.groupBy(seg).count().collect()}
-        n = sum(counts.values())
-        chunks = max(1, -(-n // reference_limit))
-        parts = []
-        for c in range(chunks):
-            ref = rows if chunks == 1 else rows.where(F.pmod(F.xxhash64(key), F.lit(chunks)) == c)
-            ref_pdf = ref.select(seg, *cols).toPandas()
-            fn = _silhouette_sums_fn(cols, seg, key, ref_pdf[cols].to_numpy(dtype=float),
-                                     ref_pdf[seg].to_numpy(dtype="int64"), k)
-            schema = f"{key} string, _seg long, " + ", ".join(f"_s{j} double" for j in range(k))
-            parts.append(rows.select(key, seg, *cols).mapInPandas(fn, schema))
-        allp = parts[0]
-        for p in parts[1:]:
-            allp = allp.unionByName(p)
-        if chunks > 1:
-            allp = allp.groupBy(key, "_seg").agg(*[F.sum(f"_s{j}").alias(f"_s{j}") for j in range(k)])
-        own_n = F.expr("CASE " + " ".join(f"WHEN _seg = {j} THEN {counts[j]}" for j in range(k)) + " END")
-        own_s = F.expr("CASE " + " ".join(f"WHEN _seg = {j} THEN _s{j}" for j in range(k)) + " END")
-        others = [F.when(F.col("_seg") != j, F.col(f"_s{j}") / F.lit(float(counts[j]))) for j in range(k)]
+        sizes = sorted((r[0], r[1], r[2]) for r in points.groupBy(seg).agg(F.sum("_n"), F.count("*")).collect())
+        k = len(sizes)
+        if k < 2:
+            return None
+        counts = [rows_in for _, rows_in, _ in sizes]
+        indexed = points.withColumn(seg, F.expr("CASE " + " ".join(
+            f"WHEN {_q(seg)} = {s} THEN {i}L" for i, (s, _, _) in enumerate(sizes)) + " END"))
+        blocks = max(4, -(-sum(m for _, _, m in sizes) // reference_limit))
+        own, every = F.pmod(F.xxhash64(seg, *cols), F.lit(blocks)), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+        scored = indexed.withColumn("_a", own).withColumn("_b", every)
+        others = indexed.withColumn("_b", own).withColumn("_a", every)
+        schema = ", ".join([f"{_q(seg)} long", *[f"{_q(c)} double" for c in cols], "_n long", *[f"_s{j} double" for j in range(k)]])
+        sums = (scored.groupBy("_a", "_b").cogroup(others.groupBy("_a", "_b")).applyInPandas(_block_sums_fn(cols, seg, k), schema)
+                .groupBy(seg, *cols, "_n").agg(*[F.sum(f"_s{j}").alias(f"_s{j}") for j in range(k)]))
+        own_n = F.expr("CASE " + " ".join(f"WHEN {_q(seg)} = {j} THEN {counts[j]}" for j in range(k)) + " END")
+        own_s = F.expr("CASE " + " ".join(f"WHEN {_q(seg)} = {j} THEN _s{j}" for j in range(k)) + " END")
+        means = [F.when(F.col(seg) != j, F.col(f"_s{j}") / F.lit(float(counts[j]))) for j in range(k)]
         a = own_s / (own_n - F.lit(1)).cast("double")
-        b = F.least(*others)
+        b = F.least(*means)
         s = (F.when(own_n <= 1, F.lit(0.0))
              .when((a == 0) & (b == 0), F.lit(0.0))
              .otherwise((b - a) / F.greatest(a, b)))
-        return allp.agg(F.avg(s)).collect()[0][0]
+        return sums.agg(F.sum(s * F.col("_n")) / F.sum("_n")).collect()[0][0]
     finally:
-        rows.unpersist()
+        points.unpersist()
 
 
 def silhouette_sampled(df: DataFrame, cols: list[str], seg: str, key: str, n: int = 10000,

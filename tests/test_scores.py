@@ -25,6 +25,15 @@ def test_silhouette_chunked_equals_single_pass(tiny):
     assert clustering.silhouette(tiny, ["x", "y"], "seg", "id", reference_limit=1) == pytest.approx(0.533442, abs=1e-6)
 
 
+def test_silhouette_of_repeated_ids_stays_in_tasks(tiny, monkeypatch):
+    def fail(self):
+        raise AssertionError("rows must not pass through the driver")
+
+    monkeypatch.setattr(type(tiny), "toPandas", fail)
+    same = tiny.selectExpr("'a' AS id", "seg", "x", "y")
+    assert clustering.silhouette(same, ["x", "y"], "seg", "id", reference_limit=1) == pytest.approx(0.533442, abs=1e-6)
+
+
 def test_davies_bouldin_and_calinski_harabasz_examples(tiny):
     s = clustering.centroid_scores(tiny, ["x", "y"], "seg")
     assert s["dbi"] == pytest.approx(0.427615, abs=1e-6)
