@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import embedding_dedup, mixing, near_dedup, packing, pii, quality_classifier, quality_rules, toxicity, url_filters, warc
+from adlens.llm import decontamination, embedding_dedup, mixing, near_dedup, packing, pii, quality_classifier, quality_rules, toxicity, url_filters, warc
 from adlens.llm.labelled import held_out
 from adlens.llm.scratch import Scratch
 
@@ -104,3 +104,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all embeddings: same label and a cosine of 0.98 or more."""
     return embedding_dedup.near_vectors(_table(spark, root, "embeddings"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that repeat ten or more consecutive words of a benchmark item, and the items found."""
+    found = decontamination.find_benchmark_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -45,9 +45,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte start and end of every word, and the index of each row's first word (one more entry than rows)."""
-    inside = (raw != 32) & ((raw < 9) | (raw > 13))
+def word_spans(raw: np.ndarray, offsets: np.ndarray,
+               letters: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte start and end of every word, and the index of each row's first word (one more entry than rows).
+
+    ``letters`` tells for each of the 256 byte values whether it belongs to words.
+    """
+    inside = letters[raw] if letters is not None else (raw != 32) & ((raw < 9) | (raw > 13))
     borders = offsets[:-1][np.diff(offsets) > 0]
     before = np.empty_like(inside)
     before[:1], before[1:] = False, inside[:-1]
@@ -60,6 +64,20 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def byte_set(*spans: tuple[int, int]) -> np.ndarray:
+    """A table over the 256 byte values that is true from the first to the last value of each span."""
+    table = np.zeros(256, bool)
+    for first, last in spans:
+        table[first:last + 1] = True
+    return table
+
+
+def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indices of several slices, one after another."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
 @lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(n, _MULTIPLIER, U64), np.full(n, _INVERSE, U64)
@@ -90,6 +108,15 @@ def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case
     return mix(out)
 
 
+def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words, also of runs that reach into the next row."""
+    count = max(0, len(words) - size + 1)
+    out = np.full(count, size, U64)
+    for j in range(size):
+        out = out * U64(_MULTIPLIER) + words[j:j + count]
+    return mix(out)
+
+
 def shingle_hashes(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each row's ``size``-word shingles, row by row, and each row's first index.
 
