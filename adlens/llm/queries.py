@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import decontamination, embedding_dedup, mixing, near_dedup, packing, pii, quality_classifier, quality_rules, toxicity, url_filters, warc
+from adlens.llm import decontamination, embedding_dedup, lexical_search, mixing, near_dedup, packing, pii, quality_classifier, quality_rules, toxicity, url_filters, warc
 from adlens.llm.labelled import held_out
 from adlens.llm.scratch import Scratch
 
@@ -111,3 +111,8 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     found = decontamination.find_benchmark_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to see what a model could have read about it."""
+    return lexical_search.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
