@@ -10,7 +10,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import decontamination, embedding_dedup, lexical_search, mixing, near_dedup, packing, pii, quality_classifier, quality_rules, toxicity, url_filters, warc
+from adlens.llm import (
+    collocations,
+    decontamination,
+    embedding_dedup,
+    lexical_search,
+    mixing,
+    near_dedup,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    toxicity,
+    url_filters,
+    warc,
+)
 from adlens.llm.labelled import held_out
 from adlens.llm.scratch import Scratch
 
@@ -116,3 +130,8 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
     """The 50 documents that match each benchmark item best, to see what a model could have read about it."""
     return lexical_search.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language, such as names, idioms and boilerplate."""
+    return collocations.mine_collocations(_table(spark, root, "documents"))
