@@ -2,7 +2,8 @@
 
 Words become symbols (insult, threat, target, negation, report, other). Small transducers, composed into one, then relabel insults and
 threats by their clause: aimed at someone, negated or reported. The weights of the labels are learnt, as are insults
-that no list holds: stems that cover toxic texts and hardly any others.
+that no list holds: stems that cover toxic texts and hardly any others, and families, stems that ordinary texts
+hold now and then but toxic ones in several forms within few words.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from adlens.llm.labelled import held_out, sample_ids, sampled_texts
 
 SAMPLE = 6_000  # most toxic and most other texts to learn from
 STEM = 4  # letters of the shortest stem
+CANDIDATES = 1_000  # most stems to choose from, those of the most toxic texts
+FORMS = 2  # different words of a family that make it an insult,
+WORDS_A_FORM = 200  # if there is at least one for so many words of the text
 
 WORDS = {
     "insult": ["idiot", "idiots", "moron", "morons", "imbecile", "imbeciles", "scum", "loser", "losers", "stupid", "pathetic", "worthless",
@@ -88,27 +92,34 @@ class ToxicityModel:
     stems: list[str]
     weights: np.ndarray
     bias: float
+    families: tuple[str, ...] = ()
 
     def __post_init__(self):
         self.symbols = {w: symbol for symbol, words in WORDS.items() for w in words}
-        listed = "|".join(map(re.escape, [*WORDS["insult"], *WORDS["threat"]]))
-        self.pattern = f"(?i)(?:{'|'.join([listed, *map(re.escape, self.stems)])})"
-        self.lengths = sorted({len(s) for s in self.stems})
-        self.known = set(self.stems)
+        sought = [*WORDS["insult"], *WORDS["threat"], *self.stems, *self.families]
+        self.pattern = f"(?i)(?:{'|'.join(map(re.escape, sought))})" if sought else None
 
-    def symbol(self, word: str) -> str:
-        return self.symbols.get(word) or ("insult" if any(word[:n] in self.known for n in self.lengths) else "other")
+    def insults(self, text: str) -> tuple[str, ...]:
+        """The stems that are insults in this text: families only if it holds several forms of them within few words."""
+        if not self.families:
+            return tuple(self.stems)
+        words = WORD.findall(text.lower())
+        forms = Counter(f for w in set(words) for f in self.families if w.startswith(f))
+        return (*self.stems, *(f for f, n in forms.items() if n >= FORMS and n * WORDS_A_FORM >= len(words)))
+
+    def symbol(self, word: str, insults: tuple[str, ...]) -> str:
+        return self.symbols.get(word) or ("insult" if word.startswith(insults) else "other")
 
     def labels(self, text: str) -> Counter:
         """How often each label occurs in the clauses that hold an insult or threat."""
-        found, at = Counter(), 0
+        found, at, insults = Counter(), 0, self.insults(text)
         pattern = re.compile(self.pattern)
         while hit := pattern.search(text, at):
             stop = CLAUSE_END.search(text, hit.end())
             begin, end = at + max((m.end() for m in CLAUSE_END.finditer(text[at:hit.start()])), default=0), stop.end() if stop else len(text)
             state = GRAMMAR.start
             for word in WORD.findall(text[begin:end].lower()):
-                state, out = GRAMMAR.arcs[state, self.symbol(word)]
+                state, out = GRAMMAR.arcs[state, self.symbol(word, insults)]
                 if out in LABELS:
                     found[out] += 1
             at = end
@@ -117,6 +128,8 @@ class ToxicityModel:
     def features(self, column: pa.Array) -> np.ndarray:
         """Damped label counts; most texts hold no listed word and are left after one fast scan."""
         x = np.zeros((len(column), len(LABELS)))
+        if not self.pattern:
+            return x
         hits = pc.match_substring_regex(column.cast(pa.large_string()).fill_null(""), self.pattern).to_numpy(zero_copy_only=False)
         for i in np.flatnonzero(hits):
             found = self.labels(column[int(i)].as_py())
@@ -127,14 +140,14 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights + self.bias, -30, 30)))
 
 
-def cover_stems(docs_of: dict[str, set[int]], harmless: Counter, toxic: set[int]) -> list[str]:
+def cover_stems(docs_of: dict[tuple[str, bool], set[int]], harmless: Counter, toxic: set[int]) -> list[tuple[str, bool]]:
     """Choose stems so that together they explain the toxic texts, each by texts that no earlier one explains.
 
     Ordinary words of a toxic text that was copied often never explain anything new and stay out.
     """
     chosen, left, least = [], set(toxic), max(4, len(toxic) // 500)
     while left:
-        gain = lambda s: (len(docs_of[s] & left) - 20 * harmless[s], -len(s), s)
+        gain = lambda s: (len(docs_of[s] & left) - 20 * harmless[s], -len(s[0]), s)
         best = max(docs_of, key=gain, default=None)
         if best is None or gain(best)[0] < least:
             break
@@ -145,28 +158,38 @@ def cover_stems(docs_of: dict[str, set[int]], harmless: Counter, toxic: set[int]
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                    sample: int = SAMPLE) -> ToxicityModel:
-    """Learn stems and label weights from at most ``sample`` toxic and as many other texts; held-out documents take no part."""
+    """Learn stems and label weights from at most ``sample`` toxic and as many other texts; held-out documents take no part.
+
+    Without labels or texts, the model has the word lists and their usual weights.
+    """
     usable = labels.where(~held_out(id_col))
     texts = sampled_texts(docs, {"toxic": sample_ids(usable.where(F.col(label_col) == 1), id_col, sample),
                                  "other": sample_ids(usable.where(F.col(label_col) == 0), id_col, sample)}, id_col, text_col)
     listed = ToxicityModel([], np.zeros(len(LABELS)), 0.0)
-    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)))
     # The grammar reads whole words, so a text with "closer" still teaches although "loser" is listed.
-    unexplained = _features(texts, listed, [id_col, "sample", "text"]).where(~F.exists("x", lambda n: n > 0))
-    stems = (unexplained.select(id_col, "sample", word.alias("word"))
-             .where(f"length(word) >= {STEM}").select(id_col, "sample", F.explode(F.array(
-                 *[F.substring("word", 1, n) for n in (STEM, STEM + 1, STEM + 2)])).alias("stem")))
-    usual = stems.groupBy("stem").agg(F.count_distinct(F.when(F.col("sample") == "toxic", F.col(id_col))).alias("toxic"),
-                                      F.count_distinct(F.when(F.col("sample") == "other", F.col(id_col))).alias("other"))
-    telling = usual.where("toxic >= 2 and toxic > 20 * other").orderBy(F.desc("toxic"), "stem").limit(1000)
-    found = stems.where("sample = 'toxic'").join(F.broadcast(telling), "stem").select("stem", id_col, "other").distinct().toArrow()
+    unexplained = _features(texts, listed, [id_col, "sample", "text"]).where(~F.exists("label counts", lambda n: n > 0))
+    words = unexplained.select(id_col, "sample", F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1).alias("words"))
+    forms = (words.select(id_col, "sample", F.size("words").alias("n"), F.explode(F.array_distinct("words")).alias("word"))
+             .where(f"length(word) >= {STEM}").select("*", F.explode(F.array_distinct(F.array(
+                 *[F.substring("word", 1, n) for n in (STEM, STEM + 1, STEM + 2)]))).alias("stem"))
+             .groupBy(id_col, "sample", "n", "stem").agg(F.count("*").alias("forms")))
+    several = F.expr(f"forms >= {FORMS} and forms * {WORDS_A_FORM} >= n")
+    stems = forms.select(id_col, "sample", "stem", F.explode(F.when(several, F.array(F.lit(False), F.lit(True))).otherwise(
+        F.array(F.lit(False)))).alias("family"))
+    usual = stems.groupBy("stem", "family").agg(F.count_if(F.col("sample") == "toxic").alias("toxic"),
+                                                F.count_if(F.col("sample") == "other").alias("other"))
+    telling = usual.where("toxic >= 2 and toxic > 20 * other").orderBy(F.desc("toxic"), "family", "stem").limit(CANDIDATES)
+    found = stems.where("sample = 'toxic'").join(F.broadcast(telling), ["stem", "family"]).select(
+        "stem", "family", id_col, "other").distinct().toArrow()
     docs_of, harmless = defaultdict(set), Counter()
-    for stem, doc, other in zip(*(found[c].to_pylist() for c in ("stem", id_col, "other")), strict=True):
-        docs_of[stem].add(doc)
-        harmless[stem] = other
-    model = ToxicityModel(cover_stems(docs_of, harmless, set().union(*docs_of.values())), np.zeros(len(LABELS)), 0.0)
+    for stem, family, doc, other in zip(*(found[c].to_pylist() for c in ("stem", "family", id_col, "other")), strict=True):
+        docs_of[stem, family].add(doc)
+        harmless[stem, family] = other
+    chosen = cover_stems(docs_of, harmless, set().union(*docs_of.values()))
+    model = ToxicityModel([s for s, family in chosen if not family], np.zeros(len(LABELS)), 0.0,
+                          tuple(s for s, family in chosen if family))
     rows = _features(texts.select("sample", "text"), model, ["sample"]).drop("text").toArrow()
-    x, y = np.array(rows["x"].to_pylist()).reshape(-1, len(LABELS)), np.array(rows["sample"].to_pylist()) == "toxic"
+    x, y = np.array(rows["label counts"].to_pylist()).reshape(-1, len(LABELS)), np.array(rows["sample"].to_pylist()) == "toxic"
     return _fit_weights(model, x, y)
 
 
@@ -186,14 +209,14 @@ def _features(docs: DataFrame, model: ToxicityModel, keep: list[str], text_col:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(list(model.features(batch.column(text_col))), pa.list_(pa.float64()))],
-                                             names=[*keep, "x"])
+                                             names=[*keep, "label counts"])
 
     fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
-    return docs.select(*[f"`{c}`" for c in {*keep, text_col}]).mapInArrow(measure, fields + "x array<double>")
+    return docs.select(*[f"`{c}`" for c in {*keep, text_col}]).mapInArrow(measure, fields + "`label counts` array<double>")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add the column toxicity, 0 to 1, to every row but leave out the text. Null and empty texts get the base score."""
-    kept = [c for c in docs.columns if c not in (text_col, "toxicity", "x")]
-    weights = sum((F.get("x", F.lit(i)) * F.lit(float(w)) for i, w in enumerate(model.weights)), F.lit(model.bias))
-    return _features(docs, model, kept, text_col).withColumn("toxicity", 1 / (1 + F.exp(-weights))).drop("x")
+    kept = [c for c in docs.columns if c not in (text_col, "toxicity")]
+    weights = sum((F.get("label counts", F.lit(i)) * F.lit(float(w)) for i, w in enumerate(model.weights)), F.lit(model.bias))
+    return _features(docs, model, kept, text_col).withColumn("toxicity", 1 / (1 + F.exp(-weights))).drop("label counts")

@@ -84,3 +84,25 @@ def test_toxic_words_beside_ordinary_words_that_hold_a_listed_one(spark):
 @pytest.mark.parametrize(("digits", "valid"), [("4111111111111111", True), ("4111111111111112", False), ("0" * 12, True)])
 def test_luhn(digits, valid):
     assert pii.luhn(digits) is valid
+
+
+def test_toxic_word_families_count_where_they_are_dense(spark, monkeypatch):
+    # Made-up words: ordinary texts hold a form of "zurb" now and then, toxic ones hold several close together.
+    monkeypatch.setitem(toxicity.WORDS, "insult", [])
+    monkeypatch.setitem(toxicity.WORDS, "threat", [])
+    filler = lambda i, n: " ".join(f"w{(i * 37 + k) % 900}x" for k in range(n))
+    rude = [(i, f"{filler(i, 60)} zurb{'abcdefg'[i % 7]} {filler(i, 9)} zurb{'hijkl'[i % 5]}", 1) for i in range(60)]
+    calm = [(i, filler(i, 80) + (f" zurb{'abcdefg'[i % 7]}" if i % 3 == 0 else ""), 0) for i in range(60, 400)]
+    calm += [(i, f"zurba {filler(i, 900)} zurbb", 0) for i in range(400, 420)]
+    docs = spark.createDataFrame([(i, t, 1) for i, t, _ in rude + calm], "doc_id long, text string, x int")
+    model = toxicity.learn_toxicity(docs, spark.createDataFrame([(i, x) for i, _, x in rude + calm], "doc_id long, toxic int"))
+    assert (model.stems, model.families) == ([], ("zurb",))
+    scores = {r.doc_id: (r.toxicity, r.x) for r in toxicity.score_toxicity(docs, model).collect()}
+    assert min(scores[i] for i in range(60)) > (0.5, 1) > max(scores[i] for i in range(60, 420))
+
+
+def test_toxicity_without_labels_or_texts(spark):
+    docs = spark.createDataFrame([(1, "You idiot"), (2, None)], "doc_id long, text string")
+    model = toxicity.learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert [r.toxicity > 0.5 for r in toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()] == [True, False]
+    assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
