@@ -117,7 +117,7 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     steps = F.explode(F.sequence(F.lit(1), F.size(F.split("run", " "))))
     flow = (edges.select("lang", "run", "n", steps.alias("words"))
             .groupBy("lang", F.expr("substring_index(run, ' ', words)").alias("phrase"), "words").agg(F.sum("n").alias("a")))
-    nodes = scratch.table(flow.where(F.col("a") >= least), "nodes")
+    nodes = scratch.table(flow.where(F.col("a") >= least).join(totals, "lang"), "nodes")
 
     # What a run's longest continuation by one word holds shows whether the path through it branches.
     without_last = F.expr("substring_index(phrase, ' ', words - 1)")
@@ -127,11 +127,11 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     phrases = (nodes.where("words > 1").join(inside, ["lang", "phrase"], "left")
                .where("continued is null or continued < a").drop("continued"))
 
-    cuts = phrases.select("lang", "phrase", "a", "words", F.explode(F.expr("sequence(1, words - 1)")).alias("k")).withColumns({
+    cuts = phrases.select("lang", "phrase", "a", "n", "words", F.explode(F.expr("sequence(1, words - 1)")).alias("k")).withColumns({
         "head": F.expr("substring_index(phrase, ' ', k)"), "tail": F.expr("substring_index(phrase, ' ', k - words)")})
     heads = nodes.select("lang", F.col("phrase").alias("head"), F.col("a").alias("l"))
     tails = nodes.select("lang", F.col("phrase").alias("tail"), F.col("a").alias("r"))
-    scored = (cuts.join(heads, ["lang", "head"]).join(tails, ["lang", "tail"]).join(totals, "lang")
+    scored = (cuts.join(heads, ["lang", "head"]).join(tails, ["lang", "tail"])
               .withColumn("score", association("a", "n", "l", "r"))
               .groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")

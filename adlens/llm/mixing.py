@@ -66,10 +66,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     scratch = Scratch(docs.sparkSession, "mixing")
     hashed = F.shiftrightunsigned(F.xxhash64(id_col, text_col), 64 - HASH_BITS)
-    kept = [F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc")] if whole_rows else []
     sized = scratch.table(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), hashed.alias("hash"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *kept), "sizes")
+        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
 
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     if weights is None:
@@ -103,12 +102,14 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     # The deciding hash itself is taken if that comes closer to the target.
     limit = F.col("below") + F.when(2 * F.col("budget") >= F.col("last"), 1).otherwise(0)
-    chosen = _with_plan(sized, plan.withColumn("limit", limit).select(
-        "source", "source_size", "target", "rounds", "limit"))
-    times = F.col("rounds") + (F.col("hash") < F.col("limit")).cast("long")
+    plan = plan.withColumn("limit", limit)
     if whole_rows:
-        repeated = chosen.select("doc", F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
-        return repeated.select("doc.*")
+        rules = plan.select(F.struct("source", "rounds", "limit").alias("mix rule"))
+        ruled = docs.join(rules, docs[source_col].eqNullSafe(F.col("mix rule.source")))
+        times = F.col("mix rule.rounds") + (hashed < F.col("mix rule.limit")).cast("long")
+        return ruled.withColumn("mix rule", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).drop("mix rule")
+    chosen = _with_plan(sized, plan.select("source", "source_size", "target", "rounds", "limit"))
+    times = F.col("rounds") + (F.col("hash") < F.col("limit")).cast("long")
     return chosen.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target",
                          (F.col("size") * times).alias("taken"), times.alias("times"))
 

@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.components import connected_components
+from adlens.llm.hash_filter import HashFilter
 from adlens.llm.scratch import Scratch
 from adlens.llm.words import U64, mix, shingle_hashes, slices, text_bytes, word_hashes, word_spans
 
 BINS = 128
-LOOSE_PER_TASK = 256  # neighbours without a link to their hub that one task compares with the others
+CELL = 512  # neighbours of a hub on each side of a cell of comparisons
 
 
 @lru_cache(maxsize=1)
@@ -112,8 +113,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = scratch.table(crowded.drop("others").join(hubs, "bucket"), "shared")
     stars = shared.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
 
-    rows = shared.select("row", "node").distinct()
-    sets = scratch.table(_sets(texts.join(rows, "row", "left_semi"), shingle_words).dropDuplicates(["node"]), "sets")
+    sets = scratch.table(_sets(texts, HashFilter(shared.select("row")), shingle_words).dropDuplicates(["node"]), "sets")
     near = scratch.table(_similarities(stars, sets), "stars")
     linked = near.where(f"100 * common >= {percent} * total").select("a", "b")
     roots = connected_components(linked, scratch, "stars-joined")
@@ -121,36 +121,44 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     late = _late_links(near, roots, sets, percent)
     roots = connected_components(late.unionByName(roots.toDF("a", "b")), scratch)
 
-    named = signed.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = named.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
-    result = (named.join(smallest, "root", "left")
-              .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("least", "id").alias("component_id"),
+    # Written tables between the joins let Spark split a join partition that holds a large group.
+    nodes = scratch.table(signed.where("node is not null").groupBy("node").agg(F.min("id").alias("least"))
+                          .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "nodes")
+    smallest = scratch.table(nodes.groupBy("root").agg(F.min("least").alias("component")), "roots")
+    components = scratch.table(nodes.join(smallest, "root").select("node", "component"), "components-named")
+    result = (signed.drop("bands").join(components, "node", "left")
+              .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"),
                       F.col("row").alias("row_hash")))
-    scratch.drop("members", "crowded", "shared", "sets", "stars")
+    scratch.drop("members", "crowded", "shared", "sets", "stars", "nodes", "roots")
     return result.withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, one for each group, even if an id is repeated."""
     scratch = Scratch(docs.sparkSession, "kept-documents")
-    found = near_duplicates(docs, id_col, text_col, **options).where("kept")
-    kept = scratch.table(found.groupBy("row_hash").agg(F.count("*").alias("rows")), "kept")
-    same = F.xxhash64(docs[id_col], docs[text_col]) == F.col("row_hash")
-    once = docs.join(kept.where("rows = 1"), same, "left_semi")
-    return once.unionByName(docs.join(kept.where("rows > 1"), same, "left_semi").dropDuplicates([id_col, text_col]))
-
-
-def _sets(texts: DataFrame, size: int) -> DataFrame:
-    """The whole shingle set of each text, by set id."""
+    found = near_duplicates(docs, id_col, text_col, **options)
+    # Only rows that go or are repeated need a join; all others pass without a shuffle.
+    changed = scratch.table(found.groupBy("row_hash").agg(F.count("*").alias("rows"), F.first("kept").alias("kept"))
+                            .where("rows > 1 or not kept"), "changed")
+    hashed = F.xxhash64(id_col, text_col)
+    marked = HashFilter(changed.select("row_hash")).marked(docs, hashed, "may change")
+    untouched, rest = marked.where("not `may change`").drop("may change"), marked.where("`may change`").drop("may change")
+    repeated = rest.join(changed.where("kept"), hashed == F.col("row_hash"), "left_semi").dropDuplicates([id_col, text_col])
+    return untouched.unionByName(rest.join(changed, hashed == F.col("row_hash"), "left_anti")).unionByName(repeated)
+
+
+def _sets(texts: DataFrame, wanted: HashFilter, size: int) -> DataFrame:
+    """The whole shingle set of each text whose row is wanted, by set id; a few others may be among them."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            batch = batch.filter(pa.array(wanted.may_hold(batch.column("row").to_numpy())))
             sets = shingle_sets(batch.column("text"), size)
             ends = np.cumsum([0] + [len(s) for s in sets]).astype(np.int32)
             flat = np.concatenate([*sets, np.zeros(0, U64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [set_ids(sets), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names=["node", "shingles"])
 
-    return texts.select("text").mapInArrow(build, "node long, shingles array<long>")
+    return texts.select("row", "text").mapInArrow(build, "node long, shingles array<long>")
 
 
 def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -166,18 +174,20 @@ def _late_links(near: DataFrame, roots: DataFrame, sets: DataFrame, percent: int
     """Links between neighbours of a hub that lie in different components.
 
     Only neighbours that the hub itself doesn't link can have such links. They are compared with the others
-    inside the join, so that nothing but links leaves it; hubs with many of them are dealt to several tasks.
+    inside the join, so that nothing but links leaves it; a hub's pairs are dealt to a grid of cells of bounded size.
     """
     known = (near.select(F.col("a").alias("hub"), F.col("b").alias("node"), (F.col("common") / F.col("total")).alias("s"))
              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     loose = known.where(f"100 * s < {percent}")
-    parts = loose.groupBy("hub").agg((F.floor(F.count("*") / LOOSE_PER_TASK) + 1).alias("parts"))
-    one = (loose.join(parts, "hub").join(sets, "node")
-           .withColumn("part", F.pmod(F.xxhash64("node"), "parts")).alias("one"))
-    two = (known.join(parts, "hub").join(sets, "node")
-           .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("two"))
+    cells = lambda n: F.floor(n / CELL) + 1
+    parts = known.groupBy("hub").agg(F.count_if(F.col("s") * 100 < percent).alias("loose"), F.count("*").alias("all")).where(
+        "loose > 0").select("hub", cells(F.col("loose")).alias("rows"), cells(F.col("all")).alias("columns"))
+    own = lambda number: F.pmod(F.xxhash64("node"), number)
+    every = lambda number: F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1))
+    one = (loose.join(parts, "hub").join(sets, "node").withColumn("row", own("rows")).withColumn("column", every("columns")).alias("one"))
+    two = (known.join(parts, "hub").join(sets, "node").withColumn("column", own("columns")).withColumn("row", every("rows")).alias("two"))
     return one.join(two, F.expr(f"""
-        one.hub = two.hub and one.part = two.part and one.root <> two.root
+        one.hub = two.hub and one.row = two.row and one.column = two.column and one.root <> two.root
         and abs(one.s - two.s) <= {1 - percent / 100 + 1e-9}
         and 100 * least(size(one.shingles), size(two.shingles)) >= {percent} * greatest(size(one.shingles), size(two.shingles))
         and (100 + {percent}) * size(array_intersect(one.shingles, two.shingles))

@@ -7,12 +7,30 @@ a whole corpus to be processed again.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens import session
 
 
+_inside: ContextVar[list[Scratch] | None] = ContextVar("scratch tables of a step", default=None)
+
+
+@contextmanager
+def dropped_afterwards() -> Iterator[None]:
+    """Remove the tables that operators write inside the block once it ends. Write the results elsewhere before."""
+    token = _inside.set(made := [])
+    try:
+        yield
+    finally:
+        _inside.reset(token)
+        for scratch in made:
+            scratch.drop(*[path.rpartition("/")[2] for path in scratch.made])
+
+
 class Scratch:
     """A folder of its own for the tables of one run."""
 
@@ -20,6 +38,8 @@ class Scratch:
         self.spark = spark
         self.root = session.workspace(spark, "llm", f"{job}-{uuid.uuid4().hex}")
         self.made: set[str] = set()
+        if (step := _inside.get()) is not None:
+            step.append(self)
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once and return the written copy."""
