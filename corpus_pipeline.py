@@ -1,7 +1,7 @@
 """Raw documents to packed training sequences, in five stages.
 
 Each stage reads all documents that the one before it kept. Its result is written as Parquet to the
-shared work folder, so a failure repeats one stage at most.
+shared work folder, so a failure repeats one stage at most. The stage before and all tables in between are removed then.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm import mixing, near_dedup, packing, pii, quality_classifier
 from adlens.llm.queries import QUALITY_CUT
-from adlens.llm.scratch import Scratch
+from adlens.llm.scratch import Scratch, dropped_afterwards
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
-    scratch = Scratch(spark, "corpus")
+    scratch, last = Scratch(spark, "corpus"), []
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = scratch.table(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with dropped_afterwards():
+            docs = scratch.table(stage(spark, docs, sf_dir), table := name.replace(" ", "-"))
+        scratch.drop(*last)
+        last = [table]
     return docs
