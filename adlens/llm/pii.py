@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.llm.words import slices
+
 BASE_KINDS = ["email", "ip", "card", "phone"]
 KINDS = [*BASE_KINDS, "iban", "local_phone", "secret"]
 THRESHOLD = 0.5
@@ -100,19 +102,21 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
                 found.append(("card", *m.span()))
     if "+" in text:
         found += [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= sum(c.isdigit() for c in m[0]) <= 15]
-    taken = list(found)
     more = [("iban", a, b) for a, b in _accounts(text)]
     more += [("local_phone", *m.span()) for m in LOCAL_PHONE.finditer(text)]
     more += [("secret", *m.span()) for m in SECRET.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
     scored = [(k, a, b, BASE_SCORE[k]) for k, a, b in found]
+    cards, others = (bytearray(len(text) if more else 0) for _ in range(2))  # places that are part of a span
+    for kind, a, b in found if more else ():
+        (cards if kind == "card" else others)[a:b] = b"\1" * (b - a)
     for kind, a, b in sorted(more, key=lambda s: (KINDS.index(s[0]), s[1])):
         score = BASE_SCORE[kind]
         if kind in CONTEXT and CONTEXT[kind].search(text, max(0, a - CONTEXT_CHARS), a):
             score += CONTEXT_SCORE
         # Digits of an account number, with a number after it, can pass as a card; the account number is still reported.
-        if score >= THRESHOLD and not any(x < b and a < y and (kind, k) != ("iban", "card") for k, x, y in taken):
+        if score >= THRESHOLD and others.find(1, a, b) < 0 and (kind == "iban" or cards.find(1, a, b) < 0):
             scored.append((kind, a, b, round(score, 2)))
-            taken.append((kind, a, b))
+            others[a:b] = b"\1" * (b - a)
     return sorted(scored, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -135,7 +139,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", redact: bool = F
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(text_col).to_pylist()
             found = [find_spans(t) for t in texts]
             columns = {c: batch.column(c) for c in rest}

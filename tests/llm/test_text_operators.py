@@ -1,6 +1,7 @@
 """Personal data, quality rules and classifiers on small made-up texts."""
 
 import re
+import time
 
 import pytest
 
@@ -106,3 +107,10 @@ def test_toxicity_without_labels_or_texts(spark):
     model = toxicity.learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert [r.toxicity > 0.5 for r in toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()] == [True, False]
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
+
+
+def test_many_spans_in_a_long_text_take_seconds():
+    text = "Pay BE68 5390 0754 7034 now. " * 40_000  # a published example number, repeated
+    started = time.monotonic()
+    assert sum(kind == "iban" for kind, *_ in pii.find_spans(text)) == 40_000
+    assert time.monotonic() - started < 20
