@@ -85,6 +85,29 @@ def user_behaviour_features(events_timed: DataFrame) -> DataFrame:
                     "avg_weekday_sin", "avg_weekday_cos", "avg_hour_sin", "avg_hour_cos")
 
 
+ACTIVITY_SUMS = ["events", "click_cnt", "purchase_cnt", "weekday_sin", "weekday_cos", "hour_sin", "hour_cos"]
+
+
+def user_activity(events_timed: DataFrame) -> DataFrame:
+    """Per user the sums behind ``user_behaviour_features``. Sums of two sets of events can be added."""
+    rows = events_timed.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.lit(1).cast("long").alias("events"), is_click("event_type").cast("long").alias("click_cnt"),
+        is_purchase("event_type").cast("long").alias("purchase_cnt"), *ACTIVITY_SUMS[3:])
+    return merge_activity(rows)
+
+
+def merge_activity(activity: DataFrame) -> DataFrame:
+    """Add up the activity rows of each user."""
+    return activity.groupBy("user_id").agg(*[F.sum(c).alias(c) for c in ACTIVITY_SUMS])
+
+
+def behaviour_of_activity(activity: DataFrame) -> DataFrame:
+    """The eight behaviour features of each user from their summed activity."""
+    return activity.select("user_id", "click_cnt", "purchase_cnt", safe_ratio("click_cnt", "events", "floor").alias("ctr"),
+                           safe_ratio("purchase_cnt", "click_cnt", "floor").alias("cvr"),
+                           *[(F.col(c) / F.col("events")).alias(f"avg_{c}") for c in ACTIVITY_SUMS[3:]])
+
+
 def first_per_key(df: DataFrame, key: str, order: list[str], cols: list[str]) -> DataFrame:
     """The first whole row of each key by ``order``, ties broken by ``cols`` (nulls first).
 

@@ -74,14 +74,23 @@ def users_latest(users: DataFrame) -> DataFrame:
     return latest_per_user(user_versions(users))
 
 
-def merge_user_versions(current_versions: DataFrame, incoming_users: DataFrame) -> DataFrame:
-    """Merge a new user feed into a store of distinct user versions.
+def user_states(users: DataFrame) -> DataFrame:
+    """One row per user row: the registration in order of preference, and a hash that tells versions apart."""
+    order = F.struct((-ts_micros("registered_at")).alias("neg_ts"), "user_gender", "user_age", "interests", "country",
+                     "registered_at")
+    return normalized_users(users).select("user_id", order.alias("latest"), F.array(F.xxhash64(F.to_json(F.struct(*USER_COLUMNS)))).alias("seen"))
 
-    Merging is a union followed by deduplication, so merging a table into
-    itself changes nothing and the order of merges does not matter;
-    ``latest_per_user`` of the store is the upserted dimension.
-    """
-    return current_versions.select(*USER_COLUMNS).unionByName(user_versions(incoming_users)).dropDuplicates(USER_COLUMNS)
+
+def merge_user_states(states: DataFrame) -> DataFrame:
+    """One state per user: the preferred registration and all versions seen. Order and repeats don't matter."""
+    return states.groupBy("user_id").agg(
+        F.min("latest").alias("latest"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("seen")))).alias("seen"))
+
+
+def latest_of_states(states: DataFrame) -> DataFrame:
+    """The user dimension that merged states stand for."""
+    return states.select("user_id", *[F.col(f"latest.{c}").alias(c) for c in USER_COLUMNS if c != "user_id"],
+                         F.size("seen").alias("versions"))
 
 
 def dimension_integrity_report(clean: DataFrame, ads: DataFrame, campaigns: DataFrame,

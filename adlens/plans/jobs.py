@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import flag_name
-from adlens.operators import entities, features, funnel, ingest, reports, splits
+from adlens.operators import audience, entities, features, funnel, ingest, reports, splits
 from adlens.plans.context import CATEGORICAL_COLUMNS, Pipeline
 from adlens.session import workspace
 from adlens.sources.snapshots import snapshot_sink
+from adlens.sources.versions import merge_rows, write_version
 
 NUMERIC_PROFILE_COLUMNS = [c for c, _ in reports.PROFILED_NUMERIC_TYPES]
 TEXT_PROFILE_COLUMNS = reports.PROFILED_TEXT_COLUMNS
@@ -36,9 +37,8 @@ def _out(spark: SparkSession, out: str | None, root: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the table at ``path`` with ``df`` (a rerun replaces, never appends) and read it back."""
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    """Replace the table at ``path`` with ``df`` and read it back. Results of earlier runs stay readable."""
+    return write_version(df, path, fmt)
 
 
 # Ingest -----------------------------------------------------------------------
@@ -58,11 +58,13 @@ def ad_event_rejects(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def users_latest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The upserted user dimension: newest registration per user id."""
-    p = Pipeline(spark, root)
-    o = _out(spark, out, root)
-    versions = write_table(ingest.user_versions(p.users), f"{o}/user_versions")
-    return write_table(ingest.latest_per_user(versions), f"{o}/users_latest")
+    """Merge the users table into the user dimension, which keeps each user's newest registration.
+
+    Feeds can come in parts and in any order; only the parts of the dimension that hold their users are rewritten.
+    """
+    feed = ingest.user_states(Pipeline(spark, root).users)
+    merged = merge_rows(feed, f"{_out(spark, out, root)}/user_dimension", "user_id", ingest.merge_user_states)
+    return ingest.latest_of_states(merged)
 
 
 def dimension_integrity_report(spark: SparkSession, root: str) -> DataFrame:
@@ -110,6 +112,20 @@ def approx_age_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return funnel.approx_age_quartiles(Pipeline(spark, root).enriched)
 
 
+# Audience ------------------------------------------------------------------------
+
+def exposure_frequency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Click and purchase rates by how often a user has met the campaign, to see where more showing stops paying."""
+    p = Pipeline(spark, root)
+    return audience.exposure_frequency(p.clean, p.ads)
+
+
+def targeting_match_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whether ads reach the audience they target, and whether that audience clicks and buys more."""
+    p = Pipeline(spark, root)
+    return audience.targeting_match(p.clean, p.ads, p.users_latest)
+
+
 # Features ------------------------------------------------------------------------
 
 def event_time_features(spark: SparkSession, root: str) -> DataFrame:

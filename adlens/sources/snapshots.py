@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,7 +99,7 @@ def table_overwrite_sink(df: DataFrame, table: str, root: str) -> DataFrame:
     table's new contents.
     """
     spark = df.sparkSession
-    location = f"{root.rstrip('/')}/{table}/version={datetime.utcnow():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+    location = f"{root.rstrip('/')}/{table}/version={datetime.now(timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(location)
     quoted = ".".join(f"`{p}`" for p in table.split("."))
     if spark.catalog.tableExists(table):

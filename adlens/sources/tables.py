@@ -23,11 +23,20 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return spark.read.schema(schema).format(fmt).load(path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV with a header row and double-quoted fields holding commas."""
-    return (spark.read.schema(schema)
-            .option("header", True).option("quote", '"').option("escape", '"')
-            .option("mode", "FAILFAST").csv(path))
+NO_FIELD = "\x00 no field \x00"  # stands for an empty unquoted field while a file is read
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
+    """Read a CSV with a header row; quotes inside quoted fields are doubled.
+
+    An empty field is null, a quoted empty field is empty text, and text keeps its outer white space. Fields may hold line breaks, so
+    each file is read by one task; write large sources as many files, or set ``line_breaks`` to False
+    where no field holds one, to read a file in ranges.
+    """
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+            .option("quote", '"').option("escape", '"').option("nullValue", NO_FIELD).option("emptyValue", "")
+            .option("multiLine", line_breaks).option("maxCharsPerColumn", -1)
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").option("mode", "FAILFAST").csv(path))
 
 
 def table_scan(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:

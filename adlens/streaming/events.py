@@ -125,10 +125,10 @@ def hourly_funnel_stream(spark: SparkSession, clean_path: str, out_path: str, ch
     per ad and hour, which the span of the log bounds.
     """
     ev = clean_event_stream(spark, clean_path)
-    agg = (ev.groupBy("ad_id", F.window(F.col("ts").cast("timestamp"), "1 hour").alias("w"))
+    agg = (ev.groupBy("ad_id", F.window("ts", "1 hour").alias("w"))
            .agg(F.count(F.lit(1)).alias("impressions"), F.sum(is_click("event_type")).cast("long").alias("clicks"),
                 F.sum(is_purchase("event_type")).cast("long").alias("purchases")))
-    out = agg.select("ad_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+    out = agg.select("ad_id", F.col("w.start").alias("window_start"),
                      "impressions", "clicks", "purchases")
     w = (out.writeStream.outputMode("complete").foreachBatch(_overwrite_result(out_path))
          .option("checkpointLocation", checkpoint))

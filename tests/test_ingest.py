@@ -53,5 +53,6 @@ def test_users_latest_keeps_newest_registration(spark):
     got = {r["user_id"]: r for r in ingest.users_latest(users).collect()}
     assert got["U1"]["user_gender"] == "Female" and got["U1"]["versions"] == 2
     assert got["U2"]["versions"] == 1
-    merged = ingest.latest_per_user(ingest.merge_user_versions(ingest.user_versions(users), users))
+    states = ingest.merge_user_states(ingest.user_states(users))
+    merged = ingest.latest_of_states(ingest.merge_user_states(states.unionByName(ingest.user_states(users))))
     assert sorted(merged.collect()) == sorted(ingest.users_latest(users).collect())

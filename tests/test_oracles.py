@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from adlens.operators import entities, features, funnel, ingest, reports, splits
+from adlens.operators import audience, entities, features, funnel, ingest, reports, splits
 from adlens.plans import jobs
 
 TABLES = ["ad_events", "ads", "campaigns", "users"]
@@ -153,3 +153,14 @@ def test_scale_user_counts_match_sql(spark, duck, data_dir):
     behaviour = f"behaviour AS ({entities.USER_BEHAVIOUR_FEATURES_SQL})"
     _check(jobs.scale_user_counts(spark, data_dir), duck,
            _behaviour_sql("").rstrip() + f", {behaviour} {features.SCALE_USER_COUNTS_SQL}")
+
+
+def test_exposure_frequency_matches_sql(spark, duck, data_dir):
+    _check(jobs.exposure_frequency_report(spark, data_dir), duck,
+           f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}), " + audience.EXPOSURE_FREQUENCY_SQL.strip()[len("WITH "):])
+
+
+def test_targeting_match_matches_sql(spark, duck, data_dir):
+    _check(jobs.targeting_match_report(spark, data_dir), duck,
+           f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}), users_latest AS ({ingest.USERS_LATEST_SQL}), "
+           + audience.TARGETING_MATCH_SQL.strip()[len("WITH "):])

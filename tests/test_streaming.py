@@ -62,3 +62,17 @@ def test_replayed_batch_is_not_counted_again_downstream(spark, tmp_path):
         totals.append(sorted(tuple(r) for r in spark.read.parquet(out).collect()))
     assert totals[0] == totals[1]
     assert sum(r[1] for r in totals[0]) == 3
+
+
+def test_hour_windows_are_clock_hours_in_any_session_zone(spark, tmp_path):
+    clean, rejects, out, ck = (str(tmp_path / n) for n in ("clean", "rejects", "hours", "ck"))
+    # 02:30 on this day doesn't exist in Berlin, where clocks jump from 2 to 3.
+    row = (1, 10, "u1", "2025-03-30 02:30:00", None, "Click", T(2025, 3, 30, 3, 0))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        events.dedup_batch_writer(clean, rejects)(spark.createDataFrame([row], schemas.INPUTS["ad_events"]), 0)
+        events.hourly_funnel_stream(spark, clean, out, ck).awaitTermination()
+        assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(10, T(2025, 3, 30, 2, 0), 1, 1, 0)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
