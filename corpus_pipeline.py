@@ -16,19 +16,28 @@ from adlens.llm.queries import QUALITY_CUT
 from adlens.llm.scratch import Scratch, dropped_afterwards
 
 
+def _hand_over_in_small_batches(spark: SparkSession) -> None:
+    """Send at most 1,000 documents or 4 MB to Python at a time, which bounds the memory of executors when texts are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    _hand_over_in_small_batches(spark)
     model = quality_classifier.learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return quality_classifier.score_quality(docs, model).where(F.col("quality_score") >= QUALITY_CUT).drop("quality_score")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
+    _hand_over_in_small_batches(spark)
     return near_dedup.drop_near_duplicates(docs, shingle_words=5)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
+    _hand_over_in_small_batches(spark)
     redacted = pii.find_personal_data(docs, redact=True)
     return redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
@@ -40,6 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 1,024 tokens."""
+    _hand_over_in_small_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
