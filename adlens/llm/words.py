@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SPAN = 1 << 20  # bytes hashed at a time; a longer word is hashed alone
+SPAN = 1 << 18  # bytes hashed at a time; a longer word is hashed alone
 U64 = np.uint64
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
