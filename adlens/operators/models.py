@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators import entities, trees
-from adlens.operators.features import Standardizer
+from adlens.operators.features import QuantileBins, Standardizer
 
 EPS = 1e-15
 
@@ -123,21 +123,33 @@ def logistic_regression(params: dict, n_rows: int) -> LogisticRegression:
 
 # Fold-aware preparation -----------------------------------------------------------------------
 
+AGE_BINS = [f"age_bin_{i}" for i in range(4)]  # flags of equal-frequency bins of user_age
+
+
 @dataclass
 class Prepared:
-    """Statistics fitted on one set of rows: ad rates (when avg_ctr is a feature) and scaling."""
+    """Statistics fitted on one set of rows: ad rates (when avg_ctr is a feature), age bins (when their flags are) and scaling."""
 
     features: list[str]
     scaled: list[str]
     scaler: Standardizer
     rates: DataFrame | None
+    ages: QuantileBins | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, features: list[str], flags: list[str]) -> "Prepared":
         rates = entities.ad_rates(rows) if "avg_ctr" in features else None
-        base = cls._with_rates(rows, rates)
+        ages = QuantileBins.fit(rows.where(F.col("user_age").isNotNull()), "user_age", len(AGE_BINS)) if AGE_BINS[0] in features else None
+        base = cls._with_bins(cls._with_rates(rows, rates), ages)
         scaled = [f for f in features if f not in flags]
-        return cls(features, scaled, Standardizer.fit(base, scaled), rates)
+        return cls(features, scaled, Standardizer.fit(base, scaled), rates, ages)
+
+    @staticmethod
+    def _with_bins(rows: DataFrame, ages: QuantileBins | None) -> DataFrame:
+        if ages is None:
+            return rows
+        number = ages.bin("user_age")
+        return rows.withColumns({name: F.coalesce((number == i).cast("double"), F.lit(0.0)) for i, name in enumerate(AGE_BINS)})
 
     @staticmethod
     def _with_rates(rows: DataFrame, rates: DataFrame | None) -> DataFrame:
@@ -149,7 +161,7 @@ class Prepared:
         """event_id, _y and every feature as a double (nulls as 0 after scaling)."""
         cols = [self.scaler.column(f, 0.0).alias(f) if scale and f in self.scaled
                 else F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in self.features]
-        return self._with_rates(rows, self.rates).select("event_id", F.col("click").cast("double").alias("_y"), *cols)
+        return self._with_bins(self._with_rates(rows, self.rates), self.ages).select("event_id", F.col("click").cast("double").alias("_y"), *cols)
 
     def vectors(self, rows: DataFrame, scale: bool) -> DataFrame:
         """event_id, _y and the features as an MLlib vector ``_x``."""

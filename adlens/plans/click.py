@@ -128,16 +128,6 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return models.leaderboard(cross_validate_click(spark, root))
 
 
-def with_age_bins(p: Pipeline, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Four 0/1 flags of the train-fitted user-age quartile bins."""
-    bins = features.QuantileBins.fit(p.train.where(F.col("user_age").isNotNull()), "user_age", 4)
-    b = bins.bin("user_age")
-    n = max(1, len(bins.edges) - 1)
-    names = [f"age_bin_{i}" for i in range(n)]
-    return rows.select("*", *[F.coalesce((b == F.lit(i)).cast("double"), F.lit(0.0)).alias(nm)
-                              for i, nm in enumerate(names)]), names
-
-
 def segmented_rows(p: Pipeline, seed: int = 0, restarts: int = 10) -> DataFrame:
     """Every enriched row with user_segment and ad_segment from train-fitted event-grain segments."""
     from adlens.plans.segments import EventAdSegments, EventUserSegments, rated_train
@@ -148,12 +138,11 @@ def segmented_rows(p: Pipeline, seed: int = 0, restarts: int = 10) -> DataFrame:
 
 
 def full_feature_rows(p: Pipeline, base: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-    """Features of the run with segments: no avg_ctr or user_age, plus age-bin flags and both
-    segment ids as numbers."""
+    """Features of the run with segments: no avg_ctr or user_age, plus flags of age bins and both
+    segment ids as numbers. Each fit sets the bins from its own rows."""
     rows, names, flags = wide_features(p, base)
-    rows, bins = with_age_bins(p, rows)
-    names = [n for n in names if n not in ("avg_ctr", "user_age")] + bins + SEGMENT_FEATURES
-    return rows, names, flags + bins
+    names = [n for n in names if n not in ("avg_ctr", "user_age")] + models.AGE_BINS + SEGMENT_FEATURES
+    return rows, names, flags + models.AGE_BINS
 
 
 def click_model_run(spark: SparkSession, root: str, seed: int = 0, restarts: int = 10, run_ts: str | None = None,
