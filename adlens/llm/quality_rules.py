@@ -19,7 +19,7 @@ SYMBOLS = "#*$%&|<>"
 
 GROUP = ["of_lang", "of_source"]
 STEPS = 4  # concentration steps after the robust start
-LEAST_ROWS = 200  # smaller groups are judged by the estimate of all documents
+COMMON_ROWS = 200.0  # the estimate over all documents counts in each group's like so many rows of it
 CUTOFF = 300.0  # squared distance; lenient, because even clean statistics have long tails
 FLOORS = {"x0": 0.25, "x1": 0.02, "x2": 0.01, "x3": 0.01, "x4": 0.05}  # least standard deviation of each statistic
 
@@ -121,14 +121,25 @@ def mcd(rows: DataFrame, keys: list[str], names: list[str], floors: dict[str, fl
     return centres
 
 
+def blended(names: list[str]) -> list[Column]:
+    """Mean and covariance of a group and of all documents (``common_``) mixed by the group's rows ``n``.
+
+    How far the two means lie apart isn't added to the covariance: it would excuse a group that holds nothing but outliers.
+    """
+    own = F.col("n") / (F.col("n") + COMMON_ROWS)
+    columns = [*(f"m_{a}" for a in names), *(f"c_{a}_{b}" for i, a in enumerate(names) for b in names[:i + 1])]
+    return [(own * F.col(c) + (1 - own) * F.col(f"common_{c}")).alias(c) for c in columns]
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   source_col: str = "source", cutoff: float = CUTOFF) -> DataFrame:
     """Reject texts that are too short, too repetitive or far from their language and source.
 
     Returns the id column, the five counts of ``text_statistics``, base_failed (under 50 words, or more than half of the words in
     repeated three-word windows), distance (squared, null for base failures) and kept. Null, empty and blank
-    texts have no words and fail. Null languages and sources form groups of their own; a group with under
-    ``LEAST_ROWS`` sound rows is judged by the estimate over all documents. Repeated rows are judged alike.
+    texts have no words and fail. Null languages and sources form groups of their own. A group's estimate is blended
+    with the one over all documents, which counts like ``COMMON_ROWS`` rows, so the fewer rows a group has, the more it leans on the others.
+    Repeated rows are judged alike, and an empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "quality-rules")
     keys = [F.concat(F.lit("="), c) for c in (lang_col, source_col)]
@@ -144,9 +155,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sizes = rows.groupBy(*GROUP, "everyone").agg(F.count("*").alias("n"))
     common = sizes.join(everyone.select("everyone", *[F.col(c).alias(f"common_{c}") for c in everyone.columns if c != "everyone"]),
                         "everyone", "left")
-    chosen = common.join(grouped, GROUP, "left").select(
-        *GROUP, *[F.when(F.col("n") >= LEAST_ROWS, F.col(c)).otherwise(F.col(f"common_{c}")).alias(c)
-                  for c in grouped.columns if c not in GROUP])
+    chosen = common.join(grouped, GROUP, "left").select(*GROUP, *blended(names))
 
     judged = _measured(sound.withColumns(_vector()), scratch.table(chosen, "chosen"), GROUP, names, FLOORS)
     columns = ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]

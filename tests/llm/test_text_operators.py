@@ -114,3 +114,11 @@ def test_many_spans_in_a_long_text_take_seconds():
     started = time.monotonic()
     assert sum(kind == "iban" for kind, *_ in pii.find_spans(text)) == 40_000
     assert time.monotonic() - started < 20
+
+
+def test_group_estimates_lean_on_the_common_one_by_their_rows(spark):
+    rows = spark.createDataFrame([(n, 1.0, 4.0, 3.0, 2.0) for n in (0, 199, 200, 10**9)],
+                                 "n long, m_a double, c_a_a double, common_m_a double, common_c_a_a double")
+    found = {r.n: (r.m_a, r.c_a_a) for r in rows.select("n", *quality_rules.blended(["a"])).collect()}
+    assert found[0] == (3, 2) and found[200] == (2, 3) and found[10**9] == pytest.approx((1, 4), abs=1e-5)
+    assert found[199] == pytest.approx(found[200], abs=0.01)
