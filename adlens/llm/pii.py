@@ -82,10 +82,11 @@ def _accounts(text: str) -> list[tuple[int, int]]:
             if (n == len(groups) or len(account) >= IBAN_LEAST) and mod97(account):
                 valid.append((len(account) != IBAN_LENGTHS.get(account[:2]), start, -n, start + len(account) + n - 1))
         at = start + 4
-    spans = []
+    spans, taken = [], bytearray(len(text) if valid else 0)
     for _, a, _, b in sorted(valid):
-        if all(b <= x or y <= a for x, y in spans):
+        if taken.find(1, a, b) < 0:
             spans.append((a, b))
+            taken[a:b] = b"\1" * (b - a)
     return spans
 
 
