@@ -29,7 +29,7 @@ def _scaled(activity: DataFrame, scaler: features.Standardizer) -> DataFrame:
 def fit_saved_segments(events_timed: DataFrame, folder: str, k: int = 3, seed: int = 0, restarts: int = 10) -> DataFrame:
     """Segment users by their behaviour and save in ``folder`` all that later refreshes need.
 
-    Returns (user_id, cluster_id). Activity saved there by an earlier fit is replaced, since a fit names its own folder for it.
+    Returns (user_id, cluster_id). What an earlier fit saved there is replaced.
     """
     spark = events_timed.sparkSession
     saved = write_table(entities.user_activity(events_timed), f"{folder}/fitted_activity")
