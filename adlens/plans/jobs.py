@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import flag_name
-from adlens.operators import audience, entities, features, funnel, ingest, reports, splits
+from adlens.operators import audience, credit, entities, features, funnel, ingest, reports, splits
 from adlens.plans.context import CATEGORICAL_COLUMNS, Pipeline
 from adlens.session import workspace
 from adlens.sources.snapshots import snapshot_sink
@@ -126,6 +126,12 @@ def targeting_match_report(spark: SparkSession, root: str) -> DataFrame:
     return audience.targeting_match(p.clean, p.ads, p.users_latest)
 
 
+def purchase_attribution(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Share each purchase among all campaigns that reached the buyer before, to see which help sales that others close."""
+    p = Pipeline(spark, root)
+    return credit.purchase_attribution(p.clean, p.ads, p.campaigns, days)
+
+
 # Features ------------------------------------------------------------------------
 
 def event_time_features(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from adlens.operators import audience, entities, features, funnel, ingest, reports, splits
+from adlens.operators import audience, credit, entities, features, funnel, ingest, reports, splits
 from adlens.plans import jobs
 
 TABLES = ["ad_events", "ads", "campaigns", "users"]
@@ -164,3 +164,8 @@ def test_targeting_match_matches_sql(spark, duck, data_dir):
     _check(jobs.targeting_match_report(spark, data_dir), duck,
            f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}), users_latest AS ({ingest.USERS_LATEST_SQL}), "
            + audience.TARGETING_MATCH_SQL.strip()[len("WITH "):])
+
+
+def test_purchase_attribution_matches_sql(spark, duck, data_dir):
+    _check(jobs.purchase_attribution(spark, data_dir), duck,
+           f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}), " + credit.PURCHASE_ATTRIBUTION_SQL.strip()[len("WITH "):])
