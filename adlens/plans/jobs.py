@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.columns import flag_name
-from adlens.operators import audience, credit, entities, features, funnel, ingest, reports, splits
+from adlens.operators import audience, credit, entities, features, funnel, ingest, reports, signals, splits
 from adlens.plans.context import CATEGORICAL_COLUMNS, Pipeline
 from adlens.session import workspace
 from adlens.sources.snapshots import snapshot_sink
@@ -132,6 +132,12 @@ def purchase_attribution(spark: SparkSession, root: str, days: int = 30) -> Data
     return credit.purchase_attribution(p.clean, p.ads, p.campaigns, days)
 
 
+def click_signal_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which attributes, pairs and tags tell clicks from other events at all, before more click models are built."""
+    p = Pipeline(spark, root)
+    return signals.click_signals(p.clean, p.ads, p.users_latest)
+
+
 # Features ------------------------------------------------------------------------
 
 def event_time_features(spark: SparkSession, root: str) -> DataFrame:
