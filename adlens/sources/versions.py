@@ -6,6 +6,9 @@ to the storage's own expiry rules.
 
 ``merge_rows`` keeps a table with one row per key in buckets. A merge rewrites only the buckets that hold incoming keys, and its
 manifest points to earlier folders for the rest.
+
+``new_part`` and ``commit_part`` keep several tables that grow part by part, such as month by month. The tables of a part become
+visible together, and a part written again takes the place of its earlier contents.
 """
 
 from __future__ import annotations
@@ -98,3 +101,22 @@ def read_merged(spark: SparkSession, path: str, manifest: dict | None = None) ->
     if found is None:
         raise FileNotFoundError(f"no table at {path}")
     return spark.read.parquet(*[f"{path}/{folder}/{BUCKET}={b}" for b, folder in sorted(found["folders"].items())])
+
+
+def new_part(path: str) -> str:
+    """A new folder for the tables of one part; write each into a subfolder of its name, then call ``commit_part``."""
+    return f"{path}/version={_new_version()}"
+
+
+def commit_part(spark: SparkSession, path: str, part: str, folder: str) -> None:
+    """Make the tables in ``folder`` the contents of ``part``."""
+    found = current_manifest(spark, path) or {"parts": {}}
+    name = folder.rsplit("/", 1)[1]
+    _commit(spark, path, _new_version(), {"parts": found["parts"] | {part: name}})
+
+
+def read_parts(spark: SparkSession, path: str, table: str, schema: str, before: str | None = None) -> DataFrame:
+    """The rows of ``table`` in all parts, or in those that sort before ``before``; without parts, no rows."""
+    parts = (current_manifest(spark, path) or {"parts": {}})["parts"]
+    folders = [f"{path}/{name}/{table}" for part, name in sorted(parts.items()) if before is None or part < before]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from adlens.operators import audience, credit, entities, features, funnel, ingest, reports, splits
-from adlens.plans import jobs
+from adlens.plans import jobs, loads
 
 TABLES = ["ad_events", "ads", "campaigns", "users"]
 
@@ -169,3 +169,8 @@ def test_targeting_match_matches_sql(spark, duck, data_dir):
 def test_purchase_attribution_matches_sql(spark, duck, data_dir):
     _check(jobs.purchase_attribution(spark, data_dir), duck,
            f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}), " + credit.PURCHASE_ATTRIBUTION_SQL.strip()[len("WITH "):])
+
+
+def test_incremental_load_matches_sql(spark, duck, data_dir):
+    _check(loads.incremental_event_load(spark, data_dir), duck,
+           f"WITH clean AS ({ingest.CLEAN_EVENTS_SQL}), " + loads.INCREMENTAL_LOAD_SQL.strip()[len("WITH "):])
