@@ -7,6 +7,7 @@ so applying it never shuffles and train and test get identical columns.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,10 +19,6 @@ from adlens.functions.columns import (col_, cyclic_encode, flag_name, flag_name_
                                       split_tags, tag_count, whole_days_between)
 from adlens.operators.splits import exact_quantiles
 
-# The most distinct values a one-hot or multi-hot vocabulary may hold: each value
-# becomes a column, so a larger vocabulary means the column is not categorical.
-MAX_VOCABULARY = 1000
-
 
 def event_time_features(clean: DataFrame, ts: str = "ts") -> DataFrame:
     """Calendar parts, days since the first event, weekday index and cyclic encodings.
@@ -61,12 +58,9 @@ def tag_counts(users_latest: DataFrame, ads: DataFrame) -> DataFrame:
             .unionByName(entity_tag_counts(ads, "ad_id", "target_interests", "ad")))
 
 
-def fit_vocabulary(df: DataFrame, values: Column, max_size: int = MAX_VOCABULARY) -> list[str]:
+def fit_vocabulary(df: DataFrame, values: Column) -> list[str]:
     """The sorted distinct non-null values of an expression (an array column is exploded)."""
-    rows = df.select(values.alias("_v")).where(F.col("_v").isNotNull()).distinct().limit(max_size + 1).collect()
-    if len(rows) > max_size:
-        raise ValueError(f"more than {max_size} distinct values; not a categorical column")
-    return sorted(r[0] for r in rows)
+    return sorted(r[0] for r in df.select(values.alias("_v")).where(F.col("_v").isNotNull()).distinct().collect())
 
 
 def fit_tag_vocabulary(df: DataFrame, text_col: str) -> list[str]:
@@ -80,6 +74,30 @@ def multi_hot(text_col: str, vocabulary: list[str], prefix: str) -> list[Column]
     return [tag_count(tags, t).alias(prefix + t) for t in vocabulary]
 
 
+def tag_map(text_col: str) -> Column:
+    """The counts of an interest text's tags as a map, which stays small however large the vocabulary is."""
+    tags = split_tags(text_col)
+    return F.map_from_entries(F.transform(F.array_distinct(tags), lambda t: F.struct(
+        t.alias("tag"), F.size(F.filter(tags, lambda x: x == t)).cast("double").alias("n"))))
+
+
+def counts_in_order(tag_map: str | Column, vocabulary: list[str]) -> Column:
+    """The counts of a tag map as an array in the order of the vocabulary, 0 for tags that it lacks."""
+    known = F.array(*[F.lit(t) for t in vocabulary]).cast("array<string>")
+    return F.transform(known, lambda t: F.coalesce(F.try_element_at(col_(tag_map), t), F.lit(0.0)))
+
+
+def tag_statistics(df: DataFrame, tag_map: str, vocabulary: list[str]) -> dict[str, tuple[float | None, float | None]]:
+    """Mean and population deviation of each tag's count over all rows, from the tags that occur."""
+    seen = df.select(F.explode(tag_map).alias("tag", "n")).groupBy("tag").agg(F.sum("n").alias("total"), F.sum(F.col("n") * F.col("n")).alias("squares"))
+    sums, rows = {r.tag: (int(r.total), int(r.squares)) for r in seen.collect()}, df.count()
+    if not rows:
+        return dict.fromkeys(vocabulary, (None, None))
+    # Whole numbers keep the variance of a constant count at exactly 0.
+    return {t: (total / rows, math.sqrt(rows * squares - total * total) / rows)
+            for t in vocabulary for total, squares in [sums.get(t, (0, 0))]}
+
+
 def categorical_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column, value, position, n, flag) for each non-null value of each column.
 
@@ -200,7 +218,6 @@ class QuantileBins:
         """(bin, lo, hi, label): the first label starts below the minimum by 0.1% of the range."""
         if not self.edges:
             return []
-        import math
         edges = self.edges if len(self.edges) > 1 else self.edges * 2
         lo0 = edges[0] - 0.001 * (edges[-1] - edges[0])
         out = []

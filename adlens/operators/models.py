@@ -17,17 +17,17 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators import entities, trees
-from adlens.operators.features import QuantileBins, Standardizer
+from adlens.operators.features import QuantileBins, Standardizer, counts_in_order, tag_statistics
 
 EPS = 1e-15
 
@@ -124,6 +124,12 @@ def logistic_regression(params: dict, n_rows: int) -> LogisticRegression:
 # Fold-aware preparation -----------------------------------------------------------------------
 
 AGE_BINS = [f"age_bin_{i}" for i in range(4)]  # flags of equal-frequency bins of user_age
+TAG_MAPS = {"u_": "u_tags", "t_": "t_tags"}  # features with these prefixes are counts in a map column, not columns
+
+
+def tag_source(feature: str) -> str | None:
+    """The map column that holds a tag feature; None for other features."""
+    return TAG_MAPS.get(feature[:2])
 
 
 @dataclass
@@ -142,7 +148,12 @@ class Prepared:
         ages = QuantileBins.fit(rows.where(F.col("user_age").isNotNull()), "user_age", len(AGE_BINS)) if AGE_BINS[0] in features else None
         base = cls._with_bins(cls._with_rates(rows, rates), ages)
         scaled = [f for f in features if f not in flags]
-        return cls(features, scaled, Standardizer.fit(base, scaled), rates, ages)
+        scaler = Standardizer.fit(base, [f for f in scaled if not tag_source(f)])
+        for prefix, tags in TAG_MAPS.items():
+            vocabulary = [f[2:] for f in scaled if tag_source(f) == tags]
+            if vocabulary:
+                scaler.stats |= {prefix + t: v for t, v in tag_statistics(rows, tags, vocabulary).items()}
+        return cls(features, scaled, scaler, rates, ages)
 
     @staticmethod
     def _with_bins(rows: DataFrame, ages: QuantileBins | None) -> DataFrame:
@@ -157,20 +168,34 @@ class Prepared:
             return rows
         return entities.apply_ad_rates(rows.drop("avg_ctr", "avg_cvr"), rates).drop("avg_cvr")
 
-    def _columns(self, rows: DataFrame, scale: bool) -> DataFrame:
-        """event_id, _y and every feature as a double (nulls as 0 after scaling)."""
-        cols = [self.scaler.column(f, 0.0).alias(f) if scale and f in self.scaled
-                else F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in self.features]
-        return self._with_bins(self._with_rates(rows, self.rates), self.ages).select("event_id", F.col("click").cast("double").alias("_y"), *cols)
+    def _values(self, scale: bool) -> Column:
+        """All features as one array of doubles, in order; nulls as 0 after scaling."""
+        parts = []
+        for tags, run in groupby(self.features, tag_source):
+            names = list(run)
+            if not tags:
+                parts.append(F.array(*[self.scaler.column(f, 0.0) if scale and f in self.scaled
+                                       else F.coalesce(F.col(f"`{f}`").cast("double"), F.lit(0.0)) for f in names]))
+                continue
+            counts = counts_in_order(tags, [f[2:] for f in names])
+            if scale:
+                means, widths = (F.array(*[F.lit(float(self.scaler.stats[f][i] or 0)) for f in names]) for i in (0, 1))
+                apart = F.zip_with(counts, means, lambda x, mean: x - mean)
+                counts = F.zip_with(apart, widths, lambda x, width: F.coalesce(F.try_divide(x, width), F.lit(0.0)))
+            parts.append(counts)
+        return F.concat(*parts)
+
+    def _prepared(self, rows: DataFrame, scale: bool) -> DataFrame:
+        return self._with_bins(self._with_rates(rows, self.rates), self.ages).select(
+            "event_id", F.col("click").cast("double").alias("_y"), self._values(scale).alias("_v"))
 
     def vectors(self, rows: DataFrame, scale: bool) -> DataFrame:
         """event_id, _y and the features as an MLlib vector ``_x``."""
-        assembler = VectorAssembler(inputCols=self.features, outputCol="_x")
-        return assembler.transform(self._columns(rows, scale)).select("event_id", "_y", "_x")
+        return self._prepared(rows, scale).select("event_id", "_y", array_to_vector("_v").alias("_x"))
 
     def arrays(self, rows: DataFrame) -> DataFrame:
         """event_id, _y and the unscaled features as an array ``_v``, as the tree models take them."""
-        return self._columns(rows, False).select("event_id", "_y", F.array(*[F.col(f"`{f}`") for f in self.features]).alias("_v"))
+        return self._prepared(rows, False)
 
 
 # Rows per training task of the logistic model. MLlib runs one job per iteration, so on small inputs per-task

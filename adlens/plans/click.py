@@ -1,7 +1,7 @@
 """Click-model jobs: the per-event feature table, metric queries, single fits,
 cross-validated leaderboards, ablations and scoring of the held-out part.
 
-The feature table is built once as wide columns over the checkpointed
+The feature table is built once over the checkpointed
 enriched rows; models read it through ``models.Prepared`` so every scaler and
 ad-rate table is fitted on the rows a model trains on. Cross-validation
 folds are a threshold rule on a seeded hash, and the fold rows are cut from
@@ -10,6 +10,8 @@ their lineage once before the fits.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def tag_vocabulary(p: Pipeline) -> list[str]:
 
 
 def wide_features(p: Pipeline, base: DataFrame | None = None) -> tuple[DataFrame, list[str], list[str]]:
-    """Enriched rows of both parts with every click feature as a column.
+    """Enriched rows of both parts with every click feature: tag counts in the maps ``u_tags`` and ``t_tags``, all others as columns.
 
     Returns (rows, feature names, names of the 0/1 flags among them). Rows keep
     event_id, split, click, ad_id, imp and purchase, so ad rates can be refitted.
@@ -42,7 +44,7 @@ def wide_features(p: Pipeline, base: DataFrame | None = None) -> tuple[DataFrame
     j = entities.apply_ad_rates(j.drop("avg_ctr", "avg_cvr"), p.ad_rates)
     vocab = tag_vocabulary(p)
     flags = p.flags(CATEGORICAL_COLUMNS)
-    tag_cols = features.multi_hot("_u_interests", vocab, "u_") + features.multi_hot("target_interests", vocab, "t_")
+    tag_cols = [features.tag_map("_u_interests").alias("u_tags"), features.tag_map("target_interests").alias("t_tags")]
     names = BASE_FEATURES + [f"u_{t}" for t in vocab] + [f"t_{t}" for t in vocab] + [f[2] for f in flags]
     extra = [c for c in SEGMENT_FEATURES if c in base.columns]
     rows = j.select("event_id", "split", "click", "ad_id", "imp", "purchase", F.col("user_age").cast("double"),
@@ -54,8 +56,14 @@ def wide_features(p: Pipeline, base: DataFrame | None = None) -> tuple[DataFrame
 def click_features_no_segments(spark: SparkSession, root: str) -> DataFrame:
     """One row per enriched row: event_id, split, click and a map of unscaled features."""
     rows, names, _ = wide_features(Pipeline(spark, root))
-    m = F.create_map(*[x for n in names for x in (F.lit(n), F.col(n).cast("double"))])
-    return rows.select("event_id", "split", F.col("click").cast("int").alias("click"), m.alias("features"))
+    maps = []
+    for tags, run in groupby(names, models.tag_source):
+        of = list(run)
+        if tags:
+            maps.append(F.map_from_arrays(F.array(*[F.lit(n) for n in of]), features.counts_in_order(tags, [n[2:] for n in of])))
+        else:
+            maps.append(F.create_map(*[x for n in of for x in (F.lit(n), F.col(f"`{n}`").cast("double"))]))
+    return rows.select("event_id", "split", F.col("click").cast("int").alias("click"), F.map_concat(*maps).alias("features"))
 
 
 # Single fits ---------------------------------------------------------------------------------------
