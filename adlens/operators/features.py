@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import PCA, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,7 +85,9 @@ def tag_map(text_col: str) -> Column:
 def counts_in_order(tag_map: str | Column, vocabulary: list[str]) -> Column:
     """The counts of a tag map as an array in the order of the vocabulary, 0 for tags that it lacks."""
     known = F.array(*[F.lit(t) for t in vocabulary]).cast("array<string>")
-    return F.transform(known, lambda t: F.coalesce(F.try_element_at(col_(tag_map), t), F.lit(0.0)))
+    # As an argument of the outer function the map is built once for each row, not once for each tag.
+    return F.transform(F.array(col_(tag_map)), lambda counts: F.transform(
+        known, lambda t: F.coalesce(F.try_element_at(counts, t), F.lit(0.0))))[0]
 
 
 def tag_statistics(df: DataFrame, tag_map: str, vocabulary: list[str]) -> dict[str, tuple[float | None, float | None]]:
@@ -244,6 +247,10 @@ class CentredPCA:
         means = [float(means_row[c] or 0.0) for c in cols]
         vec = VectorAssembler(inputCols=cols, outputCol="_x", handleInvalid="keep").transform(
             df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols]))
+        return cls._of_vectors(vec, cols, means, k)
+
+    @classmethod
+    def _of_vectors(cls, vec: DataFrame, cols: list[str], means: list[float], k: int) -> "CentredPCA":
         k_eff = min(k, len(cols))
         model = PCA(k=k_eff, inputCol="_x", outputCol="_p").fit(vec)
         pcs = model.pc.toArray().copy()
@@ -271,6 +278,23 @@ class CentredPCA:
                 for j in range(self.components.shape[1]) for i, c in enumerate(self.cols)]
 
 
+class TagPCA(CentredPCA):
+    """Components of interest tags. Their counts stay one array for each row, so thousands of tags need no columns."""
+
+    @classmethod
+    def fit(cls, df: DataFrame, text_col: str, vocabulary: list[str], k: int = 2) -> "TagPCA":
+        counted = df.select(tag_map(text_col).alias("_t"))
+        means = [mean or 0.0 for mean, _ in tag_statistics(counted, "_t", vocabulary).values()]
+        return cls._of_vectors(counted.select(array_to_vector(counts_in_order("_t", vocabulary)).alias("_x")), vocabulary, means, k)
+
+    def projection_of(self, text_col: str, names: list[str]) -> list[Column]:
+        """Centred projections of an interest text on each component."""
+        numbers = lambda values: F.array(*[F.lit(float(v)) for v in values])
+        centred = F.zip_with(counts_in_order(tag_map(text_col), self.cols), numbers(self.means), lambda x, mean: x - mean)
+        return [F.aggregate(F.zip_with(centred, numbers(self.components[:, j]), lambda x, w: x * w), F.lit(0.0), lambda a, x: a + x).alias(name)
+                for j, name in enumerate(names[:self.components.shape[1]])]
+
+
 # Reference SQL (DuckDB dialect) for tag counts, over a view named users_latest (the
 # upserted user dimension) and the ads view: one row per (source, id, tag).
 TAG_COUNTS_SQL = r"""

@@ -190,15 +190,9 @@ def ad_rate_encoding(spark: SparkSession, root: str) -> DataFrame:
     return entities.apply_ad_rates(ev, p.ad_rates).select("event_id", "split", "ad_id", "avg_ctr", "avg_cvr")
 
 
-def ad_tag_matrix(p: Pipeline) -> DataFrame:
-    """One row per ad with one count column per ad tag (vocabulary of every ad tag)."""
-    return p.ads.select("ad_id", *features.multi_hot("target_interests", p.ad_tag_vocabulary, ""))
-
-
 def tag_pca(spark: SparkSession, root: str) -> DataFrame:
     p = Pipeline(spark, root)
-    vocab = p.ad_tag_vocabulary
-    pca = features.CentredPCA.fit(ad_tag_matrix(p), vocab, 2)
+    pca = features.TagPCA.fit(p.ads, "target_interests", p.ad_tag_vocabulary, 2)
     return spark.createDataFrame(pca.loadings(), "component int, tag string, loading double, explained_variance_ratio double")
 
 

@@ -171,14 +171,9 @@ def user_segment_run(spark: SparkSession, root: str, k: int = 3, seed: int = 0,
 
 # Event-grain segments ----------------------------------------------------------------------
 
-TAG_PREFIX = "_tag_"
-
-
-def fit_tag_pca(p: Pipeline) -> features.CentredPCA:
+def fit_tag_pca(p: Pipeline) -> features.TagPCA:
     """Two centred components of the per-ad tag counts over every ad (vocabulary of all ad tags)."""
-    vocab = p.ad_tag_vocabulary
-    m = p.ads.select(*features.multi_hot("target_interests", vocab, TAG_PREFIX))
-    return features.CentredPCA.fit(m, [TAG_PREFIX + t for t in vocab], 2)
+    return features.TagPCA.fit(p.ads, "target_interests", p.ad_tag_vocabulary, 2)
 
 
 def _collapse(rows: DataFrame, cols: list[str], weight: str = "_w") -> DataFrame:
@@ -229,9 +224,8 @@ class EventAdSegments:
         self.result = clustering.kmeans_fit(per_ad, self.cols, k, seed, restarts, 300, weight_col="_w")
 
     def features(self, rows: DataFrame) -> DataFrame:
-        with_tags = rows.select("*", *features.multi_hot("target_interests", self.p.ad_tag_vocabulary, TAG_PREFIX))
-        return with_tags.select(*rows.columns, *[self.scaler.column(c, 0.0).alias(f"{c}_z") for c in self.SCALED],
-                                *self.pca.projection(["tag_pc1", "tag_pc2"]), *features.one_hot(self.flags))
+        return rows.select("*", *[self.scaler.column(c, 0.0).alias(f"{c}_z") for c in self.SCALED],
+                                *self.pca.projection_of("target_interests", ["tag_pc1", "tag_pc2"]), *features.one_hot(self.flags))
 
     def assign(self, rows: DataFrame, name: str = "ad_segment") -> DataFrame:
         """Segment of every row with an ad id; null for a null ad_id."""
@@ -338,17 +332,14 @@ def ad_rollup_features(p: Pipeline, use_pca: bool = False) -> tuple[DataFrame, l
     r = p.ad_rollup.join(p.ads.drop("campaign_id"), "ad_id", "left")
     st = features.Standardizer.fit(r, AD_ROLLUP_SCALED)
     flags = p.flags(AD_CATEGORICAL_COLUMNS)
-    vocab = p.ad_tag_vocabulary
-    tag_cols = [f"tag_{t}" for t in vocab]
-    base = r.select("*", *features.multi_hot("target_interests", vocab, "tag_"))
     if use_pca:
-        pca = fit_tag_pca(p)
-        base = base.select("*", *features.multi_hot("target_interests", vocab, TAG_PREFIX))
-        tag_exprs, tag_names = pca.projection(["tag_pc1", "tag_pc2"]), ["tag_pc1", "tag_pc2"]
+        tag_names = ["tag_pc1", "tag_pc2"]
+        tag_exprs = fit_tag_pca(p).projection_of("target_interests", tag_names)
     else:
-        tag_exprs, tag_names = [F.col(c) for c in tag_cols], tag_cols
+        tag_names = [f"tag_{t}" for t in p.ad_tag_vocabulary]
+        tag_exprs = features.multi_hot("target_interests", p.ad_tag_vocabulary, "tag_")
     cols = [f"{c}_z" for c in AD_ROLLUP_SCALED] + AD_ROLLUP_RAW + [f[2] for f in flags] + tag_names
-    f = base.select("ad_id", *[st.column(c).alias(f"{c}_z") for c in AD_ROLLUP_SCALED], *AD_ROLLUP_RAW,
+    f = r.select("ad_id", *[st.column(c).alias(f"{c}_z") for c in AD_ROLLUP_SCALED], *AD_ROLLUP_RAW,
                     *features.one_hot(flags), *tag_exprs)
     return f, cols
 

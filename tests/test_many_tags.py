@@ -34,3 +34,19 @@ def test_models_take_five_thousand_tags(spark):
     bought = listed.index("u_bought")
     assert first[bought] == pytest.approx(1) and first[listed.index("u_tag1")] == pytest.approx((1 - 1 / 300) / math.sqrt(299 / 300 ** 2))
     assert first[listed.index("u_tag4999")] == 0 and first[len(listed) - 1] == 1
+
+
+def test_components_of_tags_equal_those_of_columns(spark):
+    texts = [(i, ",".join(t for j, t in enumerate(["a", "a", "b", "c"]) if (i * 7 + j * 3) % 5 < 2) or None) for i in range(60)]
+    df = spark.createDataFrame(texts, "id int, tags string")
+    wide = df.select("*", *features.multi_hot("tags", ["a", "b", "c"], ""))
+    by_column, by_text = features.CentredPCA.fit(wide, ["a", "b", "c"]), features.TagPCA.fit(df, "tags", ["a", "b", "c"])
+    assert by_text.loadings() == [pytest.approx(row) for row in by_column.loadings()]
+    found = wide.select(*by_column.projection(["x", "y"]), *by_text.projection_of("tags", ["z", "w"])).collect()
+    assert all((r.x, r.y) == pytest.approx((r.z, r.w)) for r in found)
+
+
+def test_components_of_many_tags(spark):
+    df = spark.range(600).select(F.concat_ws(",", F.concat(F.lit("tag"), "id"), F.when(F.col("id") % 2 == 1, F.lit("common"))).alias("tags"))
+    pca = features.TagPCA.fit(df, "tags", features.fit_tag_vocabulary(df, "tags"), 1)
+    assert pca.cols[int(abs(pca.components[:, 0]).argmax())] == "common"
