@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.columns import (col_, cyclic_encode, flag_name, flag_name_col, interval_label,
                                       split_tags, tag_count, whole_days_between)
-from adlens.operators.splits import exact_quantiles
+from adlens.operators.splits import exact_quantiles_of_parts
 
 
 def event_time_features(clean: DataFrame, ts: str = "ts") -> DataFrame:
@@ -94,11 +94,15 @@ def tag_statistics(df: DataFrame, tag_map: str, vocabulary: list[str]) -> dict[s
     """Mean and population deviation of each tag's count over all rows, from the tags that occur."""
     seen = df.select(F.explode(tag_map).alias("tag", "n")).groupBy("tag").agg(F.sum("n").alias("total"), F.sum(F.col("n") * F.col("n")).alias("squares"))
     sums, rows = {r.tag: (int(r.total), int(r.squares)) for r in seen.collect()}, df.count()
+    return {t: count_moments(rows, *sums.get(t, (0, 0))) for t in vocabulary}
+
+
+def count_moments(rows: int, total: int, squares: int) -> tuple[float | None, float | None]:
+    """Mean and population deviation of whole numbers from their sum and sum of squares."""
     if not rows:
-        return dict.fromkeys(vocabulary, (None, None))
+        return None, None
     # Whole numbers keep the variance of a constant count at exactly 0.
-    return {t: (total / rows, math.sqrt(rows * squares - total * total) / rows)
-            for t in vocabulary for total, squares in [sums.get(t, (0, 0))]}
+    return total / rows, math.sqrt(rows * squares - total * total) / rows
 
 
 def categorical_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -199,11 +203,13 @@ class QuantileBins:
 
     @classmethod
     def fit(cls, df: DataFrame, c: str, q: int = 4) -> "QuantileBins":
-        qs = [i / q for i in range(q + 1)]
-        vals = exact_quantiles(df, F.col(c), qs)
-        if vals[0] is None:
-            return cls([])
-        return cls(sorted(set(vals)))
+        return cls.fit_parts(df, c, [F.lit(True)], q)[0]
+
+    @classmethod
+    def fit_parts(cls, df: DataFrame, c: str, parts: list[Column], q: int = 4) -> list["QuantileBins"]:
+        """Bins of each part of the rows, given as filters. The parts share their passes and may overlap."""
+        found = exact_quantiles_of_parts(df, F.col(c), [i / q for i in range(q + 1)], parts)
+        return [cls([] if vals[0] is None else sorted(set(vals))) for vals in found]
 
     @property
     def inner(self) -> list[float]:

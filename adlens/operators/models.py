@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators import entities, trees
 from adlens.operators.features import QuantileBins, Standardizer, counts_in_order, tag_statistics
+from adlens.operators.fold_statistics import ad_rates_without, moments_without, tag_moments_without
 
 EPS = 1e-15
 
@@ -155,6 +156,28 @@ class Prepared:
                 scaler.stats |= {prefix + t: v for t, v in tag_statistics(rows, tags, vocabulary).items()}
         return cls(features, scaled, scaler, rates, ages)
 
+    @classmethod
+    def fit_folds(cls, rows: DataFrame, fold: str, folds: int, features: list[str], flags: list[str]) -> list["Prepared"]:
+        """For each fold, what ``fit`` gives for the rows outside it. All folds share their passes over the rows."""
+        scaled = [f for f in features if f not in flags]
+        stats = moments_without(rows, fold, folds, [f for f in scaled if not tag_source(f) and f not in ("avg_ctr", *AGE_BINS)])
+        for prefix, tags in TAG_MAPS.items():
+            vocabulary = [f[2:] for f in scaled if tag_source(f) == tags]
+            if vocabulary:
+                for own, found in zip(stats, tag_moments_without(rows, fold, folds, tags, vocabulary), strict=True):
+                    own |= {prefix + t: v for t, v in found.items()}
+        rates, ages = [None] * folds, [None] * folds
+        if "avg_ctr" in features:
+            rates, moments = ad_rates_without(rows, fold, folds)
+            for own, found in zip(stats, moments, strict=True):
+                own["avg_ctr"] = found
+        if AGE_BINS[0] in features:
+            ages = QuantileBins.fit_parts(rows, "user_age", [F.col(fold) != f for f in range(folds)], len(AGE_BINS))
+            if binned := [f for f in scaled if f in AGE_BINS]:
+                for f, own in enumerate(stats):
+                    own |= Standardizer.fit(cls._with_bins(rows.where(F.col(fold) != f), ages[f]), binned).stats
+        return [cls(features, scaled, Standardizer(own), *fitted) for own, *fitted in zip(stats, rates, ages, strict=True)]
+
     @staticmethod
     def _with_bins(rows: DataFrame, ages: QuantileBins | None) -> DataFrame:
         if ages is None:
@@ -215,13 +238,18 @@ def training_vectors(vec: DataFrame) -> tuple[DataFrame, int]:
 def fit_model(spec: ModelSpec, rows: DataFrame, features: list[str], flags: list[str]):
     """Fit statistics and the model on ``rows``; returns (prepared, model)."""
     prep = Prepared.fit(rows, features, flags)
+    return prep, fit_prepared(spec, prep, rows)
+
+
+def fit_prepared(spec: ModelSpec, prep: Prepared, rows: DataFrame):
+    """Fit the model on ``rows`` with statistics fitted before."""
     if spec.kind != "logistic":
-        return prep, trees.fit_trees(prep.arrays(rows), spec.kind, spec.params)
+        return trees.fit_trees(prep.arrays(rows), spec.kind, spec.params)
     vec = prep.vectors(rows, scale=True)
     train, n = training_vectors(vec)
     model = logistic_regression(spec.params, n).fit(train)
     vec.unpersist()
-    return prep, model
+    return model
 
 
 def predict(spec: ModelSpec, prep: Prepared, model, rows: DataFrame) -> DataFrame:
@@ -232,12 +260,11 @@ def predict(spec: ModelSpec, prep: Prepared, model, rows: DataFrame) -> DataFram
         "event_id", F.col("_y").cast("int").alias("click"), vector_to_array("probability")[1].alias("p"))
 
 
-def _fold_scores(spec: ModelSpec, rows: DataFrame, fold: str, f: int, features: list[str],
-                 flags: list[str]) -> tuple:
+def _fold_scores(spec: ModelSpec, rows: DataFrame, fold: str, f: int, prep: Prepared) -> tuple:
     fit_rows = rows.where(F.col(fold) != f)
     val_rows = rows.where(F.col(fold) == f)
     t0 = time.perf_counter()
-    prep, model = fit_model(spec, fit_rows, features, flags)
+    model = fit_prepared(spec, prep, fit_rows)
     t1 = time.perf_counter()
     val = predict(spec, prep, model, val_rows).persist()
     val_auc, val_ll = roc_auc(val, "click", "p"), log_loss(val, "click", "p")
@@ -252,17 +279,18 @@ def _fold_scores(spec: ModelSpec, rows: DataFrame, fold: str, f: int, features:
 def cross_validate(rows: DataFrame, fold: str, features: list[str], flags: list[str],
                    specs: list[ModelSpec], k: int = 5, parallelism: int = 8) -> tuple[list[tuple], list[tuple]]:
     """Per model: means over folds of train and validation AUC and log loss, and fit and
-    score seconds. Every statistic of a fold is fitted on its other folds only.
+    score seconds. Every statistic of a fold is fitted on its other folds only, once for all models.
 
     The (model, fold) fits are independent Spark jobs and are submitted from
     ``parallelism`` threads, as MLlib's CrossValidator does, so the cluster
     stays busy while one fit waits on its next iteration. Timings are wall
     seconds under that concurrency. Returns (summary rows, per-fold rows).
     """
+    prepared = Prepared.fit_folds(rows, fold, k, features, flags)
     # A boosted fit is one long task, so those start first and the others fill the remaining slots.
     tasks = [(spec, f) for spec in sorted(specs, key=lambda s: s.kind != "boosted") for f in range(k)]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        per_fold = list(pool.map(lambda t: _fold_scores(t[0], rows, fold, t[1], features, flags), tasks))
+        per_fold = list(pool.map(lambda t: _fold_scores(t[0], rows, fold, t[1], prepared[t[1]]), tasks))
     summary = []
     for spec in specs:
         scores = [s for s in per_fold if s[0] == spec.name]

@@ -260,23 +260,24 @@ def exact_quantiles(df: DataFrame, value: Column, qs: list[float], scale: int =
 
     ``value`` must be integral after multiplying by ``scale`` (use 100 for money).
     """
-    v = (value * F.lit(scale)).cast("long")
-    src = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
-    m = src.count()
-    if m == 0:
-        return [None] * len(qs)
-    ranks = sorted({r for q in qs for r in (int((m - 1) * Fraction(str(q))) + 1,
-                                             min(m, int((m - 1) * Fraction(str(q))) + 2))})
-    vals = order_statistics(src, [F.col("_v")], [(F.lit(True), r) for r in ranks])
-    at = {r: t[0] / scale for r, t in zip(ranks, vals)}
-    out = []
-    for q in qs:
-        pos = (m - 1) * Fraction(str(q))
-        lo = int(pos)
-        frac = float(pos - lo)
-        a, b = at[lo + 1], at[min(m, lo + 2)]
-        out.append(a + (b - a) * frac)
-    return out
+    return exact_quantiles_of_parts(df, value, qs, [F.lit(True)], scale)[0]
+
+
+def exact_quantiles_of_parts(df: DataFrame, value: Column, qs: list[float], parts: list[Column],
+                             scale: int = 1) -> list[list[float | None]]:
+    """``exact_quantiles`` of each part of the rows, given as filters that may overlap. All parts share their passes."""
+    src = df.select((value * F.lit(scale)).cast("long").alias("_v"), *[p.alias(f"_p{i}") for i, p in enumerate(parts)]).where(F.col("_v").isNotNull())
+    sizes = src.agg(*[F.count_if(F.col(f"_p{i}")) for i in range(len(parts))]).first()
+    places = [[(m - 1) * Fraction(str(q)) for q in qs] if m else [] for m in sizes]
+    wanted = sorted({(i, r) for i, at in enumerate(places) for pos in at for r in (int(pos) + 1, min(sizes[i], int(pos) + 2))})
+    vals = order_statistics(src, [F.col("_v")], [(F.col(f"_p{i}"), r) for i, r in wanted])
+    found = {key: v[0] / scale for key, v in zip(wanted, vals, strict=True)}
+
+    def between(i: int, pos: Fraction) -> float:
+        a, b = found[i, int(pos) + 1], found[i, min(sizes[i], int(pos) + 2)]
+        return a + (b - a) * float(pos - int(pos))
+
+    return [[between(i, pos) for pos in at] or [None] * len(qs) for i, at in enumerate(places)]
 
 
 # Reference SQL over clean: the last ceil(n / 5) events by (ts, event_id) are test.
