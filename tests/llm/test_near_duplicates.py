@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from adlens.llm import embedding_dedup, near_dedup
 
@@ -54,7 +55,9 @@ def test_repeated_and_missing_ids_keep_one_document_of_a_group(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("cell_rows", [embedding_dedup.CELL_ROWS, 5])  # with 5, cells are compared in several tasks
+def test_vectors_match_brute_force(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", cell_rows)
     rng = np.random.default_rng(2)
     vectors, labels = [], []
     for _ in range(30):
