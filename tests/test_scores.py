@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from adlens.operators import clustering, models
 
@@ -197,3 +198,13 @@ def test_exact_sample_with_text_keys(spark):
     assert len(ids) == 37
     again = sorted(r[0] for r in df.repartition(7).where(sample_exact_rule(df, "user_id", 37, 42)).collect())
     assert again == ids
+
+
+def test_fit_passes_over_few_packed_partitions(spark):
+    # made-up rows, scattered over far more partitions than they need
+    df = spark.range(3000).select((F.col("id") % 7).cast("double").alias("x"), F.lit(2.0).alias("w")).repartition(40)
+    blocks = clustering._row_blocks(df, ["x"], "w")
+    assert blocks.rdd.getNumPartitions() == 1
+    packed = blocks.collect()
+    assert sorted(np.concatenate([np.frombuffer(r["x"]) for r in packed])) == sorted(i % 7 for i in range(3000))
+    assert sum(np.frombuffer(r["w"]).sum() for r in packed) == 6000
