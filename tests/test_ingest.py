@@ -56,3 +56,10 @@ def test_users_latest_keeps_newest_registration(spark):
     states = ingest.merge_user_states(ingest.user_states(users))
     merged = ingest.latest_of_states(ingest.merge_user_states(states.unionByName(ingest.user_states(users))))
     assert sorted(merged.collect()) == sorted(ingest.users_latest(users).collect())
+
+
+def test_ingest_sorts_only_dealt_rows(spark):
+    raw = spark.createDataFrame([], "event_id long, ad_id long, user_id string, event_time string, event_type string, ingested_at timestamp")
+    plan = ingest.ingest_ad_events(raw)._jdf.queryExecution().executedPlan().toString()
+    # Below the exchange a task holds all rows that it read from its file, so nothing may sort there.
+    assert "Sort" not in plan[plan.rindex("Exchange"):]
