@@ -3,6 +3,7 @@
 import math
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +51,15 @@ def test_components_of_many_tags(spark):
     df = spark.range(600).select(F.concat_ws(",", F.concat(F.lit("tag"), "id"), F.when(F.col("id") % 2 == 1, F.lit("common"))).alias("tags"))
     pca = features.TagPCA.fit(df, "tags", features.fit_tag_vocabulary(df, "tags"), 1)
     assert pca.cols[int(abs(pca.components[:, 0]).argmax())] == "common"
+
+
+def test_projection_reads_only_the_tags_of_a_text(spark):
+    # made-up interests; the components and means are chosen by hand
+    pca = features.TagPCA(["a", "b", "c"], [0.5, 0.25, 0.0], np.array([[1.0, 0.0], [2.0, 1.0], [0.0, 3.0]]), [0.6, 0.4])
+    rows = spark.createDataFrame([(0, "a, B,a"), (1, None), (2, "unknown,c"), (3, "")], "id int, interests string")
+    columns = pca.quick_projection_of("interests", ["p", "q"])
+    found = {r.id: (r.p, r.q) for r in rows.select("id", *columns).collect()}
+    assert found == {r.id: (r.p, r.q) for r in rows.select("id", *pca.projection_of("interests", ["p", "q"])).collect()}
+    assert found == {0: (3.0, 0.75), 1: (-1.0, -0.25), 2: (-1.0, 2.75), 3: (-1.0, -0.25)}
+    # A work list as long as the vocabulary for each row is what made large event tables slow.
+    assert "zip_with" not in str(columns[0])
