@@ -89,8 +89,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part = batch_tokenizer(tokenizer_path), TaskContext.get().partitionId()
         seen = np.zeros(window + 1, np.int64)
-        for batch in slices(batches, 1000):
+        for batch in slices(batches, 250):
             yield from _pieces(batch, tokenizer, part, seen, window)
+        pa.default_memory_pool().release_unused()  # the worker idles while the pieces are placed
 
     pieces = scratch.table(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         cut, f"id {id_type}, start long, length long, doc_tokens long, tokens array<int>, part long, rank long"), "pieces")

@@ -16,7 +16,8 @@ import pyarrow as pa
 
 from adlens.llm.words import text_bytes
 
-CACHED_PARTS = 500_000  # per Python worker; frequent parts come early, later ones are encoded each time
+# Per Python worker, which keeps them while later stages run: some 20 MB. Frequent parts come early, later ones are encoded each time.
+CACHED_PARTS = 100_000
 JOINED_PARTS = 100  # encoded as one text
 
 # Bytes that can follow a space only as the start of a character that isn't white space.
@@ -60,8 +61,8 @@ class BatchTokenizer:
         """The ids of each part as 32-bit integers."""
         found = [self.known.get(p) for p in parts]
         new = [i for i, ids in enumerate(found) if ids is None]
-        for at in range(0, len(new), 20_000):
-            some = new[at:at + 20_000]
+        for at in range(0, len(new), 5_000):
+            some = new[at:at + 5_000]
             for i, ids in zip(some, self._encode([parts[i] for i in some]), strict=True):
                 found[i] = ids
                 if len(self.known) < CACHED_PARTS:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 
 import pyarrow as pa
 import pytest
@@ -24,3 +25,13 @@ def test_ids_equal_those_of_whole_texts():
         ids, ends = by_parts.encode(pa.array(some, pa.string()))
         found = [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:], strict=True)]
         assert found == [whole.encode(t or "", add_special_tokens=False).ids for t in some]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
+def test_known_parts_stay_small():
+    tokenizer = BatchTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for at in range(0, 300_000, 50_000):  # made-up words, all different
+        tokenizer.encode(pa.array([" ".join(f"w{i}" for i in range(at, at + 50_000))]))
+    known = tokenizer.known
+    assert known
+    assert sys.getsizeof(known) + sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in known.items()) < 25_000_000
