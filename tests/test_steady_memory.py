@@ -38,3 +38,13 @@ def test_events_are_not_sorted_to_meet_their_user(spark, tmp_path, no_broadcasts
     final = plan.executedPlan().toString().split("Initial Plan")[0]
     assert "ShuffledHashJoin" in final and "SortMergeJoin" not in final
     assert {(r.user_age, r.campaign_id) for r in enriched.collect()} == {(30, 1)}
+
+
+def test_rows_are_not_sorted_to_write_them_by_split(spark, tmp_path):
+    Pipeline(spark, str(tmp_path))
+    spark.sql(f"CREATE TABLE by_split (event_id LONG, split STRING) USING parquet PARTITIONED BY (split) LOCATION '{tmp_path}/by_split'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO by_split SELECT id, IF(id % 5 = 0, 'test', 'train') FROM range(100)").first()[0]
+        assert "InsertIntoHadoopFsRelation" in plan and "Sort [" not in plan
+    finally:
+        spark.sql("DROP TABLE by_split")
