@@ -49,3 +49,12 @@ def test_rows_of_a_fold_change_none_of_its_statistics(spark):
     assert before[1].ages == after[1].ages and before[0].ages != after[0].ages
     assert after[1].scaler.stats == {name: _near(v) for name, v in before[1].scaler.stats.items()}
     assert sorted(map(tuple, before[1].rates.collect())) == sorted(map(tuple, after[1].rates.collect()))
+
+
+def test_folds_join_their_ad_rates_once(spark):
+    rows = spark.createDataFrame(list(_rows(random.Random(6))), SCHEMA)
+    fitted = models.Prepared.fit_folds(rows, "fold", 3, FEATURES, [])
+    for own, rated, after in zip(fitted, *models.with_fold_rates(rows, fitted), strict=True):
+        found = after.arrays(rated)
+        assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, own.arrays(rows).collect()))
