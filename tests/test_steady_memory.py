@@ -7,6 +7,7 @@ import pytest
 
 from adlens.operators import funnel
 from adlens.plans.context import Pipeline
+from adlens.session import cut_lineage
 
 
 @pytest.fixture
@@ -48,3 +49,11 @@ def test_rows_are_not_sorted_to_write_them_by_split(spark, tmp_path):
         assert "InsertIntoHadoopFsRelation" in plan and "Sort [" not in plan
     finally:
         spark.sql("DROP TABLE by_split")
+
+
+def test_later_passes_read_only_their_own_columns(spark):
+    rows = spark.range(100).selectExpr("id AS event_id", "repeat('a long text', 20) AS text", "map('chess', 1.0D) AS tags")
+    kept = cut_lineage(rows)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, rows.collect())) and kept.dtypes == rows.dtypes
+    plan = kept.groupBy().sum("event_id")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<event_id:bigint>" in plan
