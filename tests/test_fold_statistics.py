@@ -58,3 +58,13 @@ def test_folds_join_their_ad_rates_once(spark):
         found = after.arrays(rated)
         assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
         assert sorted(map(tuple, found.collect())) == sorted(map(tuple, own.arrays(rows).collect()))
+
+
+def test_folds_lay_out_their_shared_features_once(spark):
+    rows = spark.createDataFrame(list(_rows(random.Random(7))), SCHEMA)
+    fitted = models.Prepared.fit_folds(rows, "fold", 3, FEATURES, models.AGE_BINS)
+    for own, rated, after in zip(fitted, *models.with_fold_rates(rows, fitted), strict=True):
+        assert "u_tags" not in rated.columns and "amount" not in rated.columns
+        for scale in (True, False):
+            found, alone = (sorted(map(str, p.vectors(r, scale).collect())) for p, r in ((after, rated), (own, rows)))
+            assert found == alone
